@@ -225,7 +225,7 @@ host AS (
 
 
 def _host_select(*cols: str, scale: str = HOST_SCALE) -> str:
-    return f"{_host_sql(scale)}\nSELECT {', '.join(f'"{c}"' for c in cols)} FROM host"
+    return f"{_host_sql(scale)}\nSELECT {', '.join(f'{chr(34)}{c}{chr(34)}' for c in cols)} FROM host"
 
 
 _K = ("window", "window_start", "window_end", "host_ip")
