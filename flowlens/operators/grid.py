@@ -151,17 +151,18 @@ def assign_windows(flows: DataFrame, grid: Grid, us_col: str = "_us") -> DataFra
     d = F.col(us_col) - origin
     out = (flows.where(F.col(us_col).isNotNull() & (d >= 0))
            .select("*", F.inline(_scale_table(grid))))
-    d = F.col(us_col) - origin
     size, step = F.col("_size"), F.col("_step")
     lo = F.when(d < size, F.lit(0).cast("bigint")).otherwise(floor_div(d - size, step) + 1)
     hi = floor_div(d, step)
     hi = F.when(F.col("_last_k").isNull(), hi).otherwise(F.least(hi, F.col("_last_k")))
-    out = out.withColumn("k", F.explode(F.when(lo <= hi, F.sequence(lo, hi))))
+    out = out.withColumn("_lo", lo).withColumn("_hi", hi)
+    k = F.explode(F.when(F.col("_lo") <= F.col("_hi"), F.sequence(F.col("_lo"), F.col("_hi"))))
+    out = out.withColumn("k", k)
     ws = origin + F.col("k") * step
     return (out.withColumn("_ws", ws)
             .withColumn("window_start", F.timestamp_micros(F.col("_ws")))
             .withColumn("window_end", F.timestamp_micros(F.col("_ws") + size))
-            .drop("_size", "_step", "_last_k"))
+            .drop("_size", "_step", "_last_k", "_lo", "_hi"))
 
 
 def dense_grid(spark: SparkSession, grid: Grid) -> DataFrame:
