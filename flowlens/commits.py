@@ -1,0 +1,56 @@
+"""Write-once batch folders: each attempt writes a fresh folder, committed by ``_SUCCESS``.
+
+Jobs that must survive restarts write every batch attempt to a new folder and never
+change or delete earlier output. Spark's file committer writes ``_SUCCESS`` only after all
+files of a job are in place, so a batch is committed once one of its attempts has the
+marker, and readers take exactly one committed attempt per batch. Replays of a batch are
+deterministic, so any committed attempt holds the same rows.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+BATCH = "batch"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().toString() for s in fs.listStatus(p) if s.isDirectory()]
+
+
+def _committed(spark: SparkSession, folder: str) -> bool:
+    fs, p, jvm = _fs(spark, folder)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+
+
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Batch id -> folder of one committed attempt (the first in name order)."""
+    out: dict[int, str] = {}
+    for batch_dir in sorted(_children(spark, root)):
+        name = batch_dir.rstrip("/").rsplit("/", 1)[-1]
+        if not name.startswith(f"{BATCH}="):
+            continue
+        batch = int(name.split("=", 1)[1])
+        for attempt in sorted(_children(spark, batch_dir)):
+            if _committed(spark, attempt):
+                out[batch] = attempt
+                break
+    return out
+
+
+def write_batch(df: DataFrame, root: str, batch: int) -> str:
+    """Write one attempt of ``batch`` below ``root`` and return its folder."""
+    folder = f"{root.rstrip('/')}/{BATCH}={batch:012d}/attempt={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(folder)
+    return folder

@@ -1,37 +1,43 @@
 """A sink for aggregates that change: an idempotent changelog read as latest row per key.
 
 A streaming aggregation in update mode emits, per micro-batch, the new value of every
-key that changed. Each batch is written to its own folder named by the batch id, with
-overwrite, so a batch that is replayed after a failure rewrites the same rows instead of
-adding them again. The table is the latest row of each key over all batches: windows are
-updated in place without rewriting earlier batches.
+key that changed. Each batch is written once to its own folder (see ``flowlens.commits``);
+a batch that is replayed after a failure is skipped when it was already committed, so
+rows are never added twice. The table is the latest row of each key over all batches:
+windows are updated in place without rewriting earlier batches.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from flowlens.commits import committed_batches, write_batch
+
 EPOCH = "_batch"
 
 
 def batch_writer(path: str):
-    """A ``foreachBatch`` function that writes batch ``epoch_id`` to its own folder."""
+    """A ``foreachBatch`` function that writes batch ``epoch_id`` once, tagged with its id."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(path, f"{EPOCH}={epoch_id}"))
+        spark = batch.sparkSession
+        if epoch_id in committed_batches(spark, path):
+            return
+        write_batch(batch.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")), path, epoch_id)
 
     return write
 
 
 def latest(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
-    """The newest row of each key across all written batches."""
+    """The newest row of each key across all committed batches."""
     fields = [f.name for f in schema.fields if f.name not in keys]
     full = StructType([*schema.fields, StructField(EPOCH, LongType())])
-    log = spark.read.schema(full).parquet(path)
+    folders = list(committed_batches(spark, path).values())
+    if not folders:
+        return spark.createDataFrame([], schema)
+    log = spark.read.schema(full).parquet(*folders)
     newest = F.max_by(F.struct(*fields), F.col(EPOCH)).alias("_row")
     values = {f: F.col(f"_row.{f}").alias(f) for f in fields}
     return log.groupBy(*keys).agg(newest).select(*[values.get(f.name, F.col(f.name)) for f in schema.fields])
