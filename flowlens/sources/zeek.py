@@ -54,9 +54,11 @@ def read_zeek_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw Zeek log files as ``log_file``, ``line_no`` (1-based) and ``line``.
 
     Line numbers come from each file split's start offset and the reading order inside
-    the split, so no task reads more than one split of a file.
+    the split, so no task reads more than one split of a file. Sub-folders are read too
+    (one per sensor, say). Hadoop paths cannot hold ``:``, so rotated logs named like
+    ``conn.06:00:00-07:00:00.log`` must be renamed before they are read.
     """
-    raw = (spark.read.text(path)
+    raw = (spark.read.option("recursiveFileLookup", "true").text(path)
            .select(F.col("_metadata.file_path").alias("log_file"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_pos"), F.col("value").alias("line")))
