@@ -122,9 +122,10 @@ def floor_div(a: Column, b: Column | int) -> Column:
 
 def _scale_table(grid: Grid) -> Column:
     rows = []
-    for s in grid.scales:
+    for i, s in enumerate(grid.scales):
         last = grid.last_k(s)
         rows.append(F.struct(
+            F.lit(i).alias("_scale"),
             F.lit(s.name).alias("window"),
             F.lit(s.size_us).cast("bigint").alias("_size"),
             F.lit(s.step_us).cast("bigint").alias("_step"),
@@ -136,13 +137,14 @@ def _scale_table(grid: Grid) -> Column:
 def assign_windows(flows: DataFrame, grid: Grid, us_col: str = "_us") -> DataFrame:
     """One row per flow and window holding it, for every scale of ``grid``.
 
-    Adds ``window`` (scale name), ``k``, ``_ws`` (window start in microseconds),
-    ``window_start`` and ``window_end``. Flows with a null time, or before the origin,
+    Adds ``window`` (scale name), ``_scale`` (its position in ``grid.scales``), ``k``,
+    ``_ws`` (window start in microseconds), ``window_start`` and ``window_end``. Flows with a null time, or before the origin,
     are in no window. ``us_col`` must hold the flow time in epoch microseconds.
     """
     if grid.empty:
         return (flows.where(F.lit(False))
                 .withColumn("window", F.lit(None).cast("string"))
+                .withColumn("_scale", F.lit(None).cast("int"))
                 .withColumn("k", F.lit(None).cast("bigint"))
                 .withColumn("_ws", F.lit(None).cast("bigint"))
                 .withColumn("window_start", F.lit(None).cast("timestamp"))
@@ -165,26 +167,36 @@ def assign_windows(flows: DataFrame, grid: Grid, us_col: str = "_us") -> DataFra
             .drop("_size", "_step", "_last_k", "_lo", "_hi"))
 
 
-def dense_grid(spark: SparkSession, grid: Grid) -> DataFrame:
+def dense_grid(spark: SparkSession, grid: Grid, windows_per_partition: int = 1_000_000) -> DataFrame:
     """Every window of a data-anchored grid at every scale, empty ones included.
 
-    Each scale is a distributed ``range``, so a long capture at a small step never
-    materialises its windows in one task.
+    All scales come from one distributed ``range`` over the total window count, mapped
+    to (scale, k) by the scales' offsets, with about ``windows_per_partition`` windows per
+    task, so a long capture at a small step never materialises its windows in one task.
     """
     if grid.last_us is None and not grid.empty:
         raise ValueError("an open grid has no finite list of windows")
-    parts = []
-    for s in grid.scales:
-        last = grid.last_k(s)
-        parts.append(
-            spark.range(0, last + 1)
-            .select(F.lit(s.name).alias("window"), F.col("id").alias("k"),
-                    (F.lit(grid.origin_us or 0) + F.col("id") * s.step_us).alias("_ws"),
-                    F.lit(s.size_us).alias("_size"))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return (out.withColumn("window_start", F.timestamp_micros(F.col("_ws")))
-            .withColumn("window_end", F.timestamp_micros(F.col("_ws") + F.col("_size")))
-            .drop("_size"))
+    counts = [grid.last_k(s) + 1 for s in grid.scales]
+    offsets = [sum(counts[:i]) for i in range(len(counts))]
+    total = sum(counts)
+    parts = max(1, -(-total // windows_per_partition))
+    ids = spark.range(0, total, numPartitions=parts)
+    scale = None
+    for i in range(len(counts) - 1, -1, -1):
+        if counts[i] <= 0:
+            continue
+        cond = F.col("id") >= offsets[i]
+        scale = F.when(cond, F.lit(i)) if scale is None else scale.when(cond, F.lit(i))
+    if scale is None:
+        return spark.createDataFrame([], "window string, _scale int, k bigint, _ws bigint, "
+                                         "window_start timestamp, window_end timestamp")
+    pick = F.col("_scale") + 1
+    off = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), pick)
+    step = F.element_at(F.array(*[F.lit(s.step_us).cast("bigint") for s in grid.scales]), pick)
+    size = F.element_at(F.array(*[F.lit(s.size_us).cast("bigint") for s in grid.scales]), pick)
+    name = F.element_at(F.array(*[F.lit(s.name) for s in grid.scales]), pick)
+    out = ids.withColumn("_scale", scale).withColumn("k", F.col("id") - off)
+    out = out.withColumn("_ws", F.lit(grid.origin_us or 0).cast("bigint") + F.col("k") * step)
+    return out.select(name.alias("window"), "_scale", "k", "_ws",
+                      F.timestamp_micros(F.col("_ws")).alias("window_start"),
+                      F.timestamp_micros(F.col("_ws") + size).alias("window_end"))

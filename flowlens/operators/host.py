@@ -136,7 +136,7 @@ def host_windows(flows: DataFrame, grid: Grid, families=None, label_col: str | N
     windowed = assign_windows(prepared, grid)
     if gaps:
         windowed = windowed.withColumn("_gap", gap_us() if not grid.empty else F.lit(None).cast("bigint"))
-    out = with_bounds(aggregate_lens(windowed, ["src_ip"], fams))
+    out = with_bounds(aggregate_lens(windowed, ["src_ip"], fams), grid)
     outputs = [o for f in fams if f.name != "label" for o in f.outputs]
     cols = ["window", "window_start", "window_end", F.col("src_ip").alias("host_ip"), *outputs,
             F.lit("host").alias("analysis_type")]

@@ -31,10 +31,10 @@ from flowlens.functions import (
     is_internal,
     num,
 )
-from flowlens.operators.grid import SCALE_SIZES_US
 
 EPS = 1e-9
-GROUP = ["window", "k", "_ws"]
+# Window key of every lens: the scale's position in the grid and the window index.
+GROUP = ["_scale", "k"]
 
 
 @dataclass(frozen=True)
@@ -106,8 +106,8 @@ def usable(families: list[Family], columns: list[str]) -> list[Family]:
     return [f for f in families if set(f.requires) <= have]
 
 
-def _stat_agg(kind: str, column: str, numeric: bool) -> Column:
-    is_dim = F.col("_dim") == column
+def _stat_agg(kind: str, column: str, numeric: bool, code: int) -> Column:
+    is_dim = F.col("_dim") == code
     value = F.col("_vn") if numeric else F.col("_vs")
     name = f"_{kind}_{column}"
     if kind == "distinct":
@@ -125,33 +125,37 @@ def _stat_agg(kind: str, column: str, numeric: bool) -> Column:
     raise ValueError(f"unknown statistic {kind!r}")
 
 
-def value_frequencies(windowed: DataFrame, group: list[str], columns: list[str]) -> DataFrame:
+def value_frequencies(windowed: DataFrame, group: list[str], columns: list[str],
+                      first_seen: bool = True) -> DataFrame:
     """Count each non-null value of ``columns`` per group, with the time of its first flow.
 
-    Integral columns are compared as numbers and everything else as exact text.
+    ``_dim`` is the position of the value's column in ``columns``. Integral columns are
+    compared as numbers and everything else as exact text.
     """
     types = dict(windowed.dtypes)
     entries = []
-    for c in columns:
+    for code, c in enumerate(columns):
         numeric = types[c] in ("tinyint", "smallint", "int", "bigint")
         entries.append(F.struct(
-            F.lit(c).alias("_dim"),
+            F.lit(code).alias("_dim"),
             (F.lit(None).cast("string") if numeric else F.col(c).cast("string")).alias("_vs"),
             (F.col(c).cast("bigint") if numeric else F.lit(None).cast("bigint")).alias("_vn"),
         ))
-    stacked = (windowed.select(*group, "_us", F.inline(F.array(*entries)))
+    stacked = (windowed.select(*group, *(["_us"] if first_seen else []), F.inline(F.array(*entries)))
                .where(F.col("_vs").isNotNull() | F.col("_vn").isNotNull()))
-    return stacked.groupBy(*group, "_dim", "_vs", "_vn").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_us").alias("_first"))
+    aggs = [F.count(F.lit(1)).alias("_cnt")]
+    if first_seen:
+        aggs.append(F.min("_us").alias("_first"))
+    return stacked.groupBy(*group, "_dim", "_vs", "_vn").agg(*aggs)
 
 
-def _entropy(freq: DataFrame, group: list[str], column: str) -> DataFrame:
+def _entropy(freq: DataFrame, group: list[str], column: str, code: int) -> DataFrame:
     """``-sum(p * log2(p + eps))`` over the shares of the column's non-null values.
 
     The window runs over the distinct values of one column in one group, which the
     vocabulary of that column bounds (a handful of connection states).
     """
-    rows = freq.where(F.col("_dim") == column)
+    rows = freq.where(F.col("_dim") == code)
     p = F.col("_cnt") / F.sum("_cnt").over(Window.partitionBy(*group))
     return (rows.withColumn("_p", p).groupBy(*group)
             .agg((-F.sum(F.col("_p") * F.log2(F.col("_p") + F.lit(EPS)))).alias(f"_entropy_{column}")))
@@ -175,7 +179,7 @@ def _top_source_fanout(windowed: DataFrame, group: list[str]) -> DataFrame:
 def aggregate_lens(windowed: DataFrame, keys: list[str], families: list[Family]) -> DataFrame:
     """Aggregate flow-window rows into one row per group with the families' features.
 
-    Returns ``window``, ``window_start``, ``window_end``, the keys and every family output.
+    Returns ``_scale``, ``k``, the keys and every family output.
     """
     group = [*GROUP, *keys]
     main_aggs: dict[str, Column] = {"_n": F.count(F.lit(1))}
@@ -192,28 +196,34 @@ def aggregate_lens(windowed: DataFrame, keys: list[str], families: list[Family])
     freq_columns = sorted({c for _, c in stats})
     if freq_columns:
         types = dict(windowed.dtypes)
-        freq = value_frequencies(windowed, group, freq_columns)
-        summary_aggs = [_stat_agg(kind, c, types[c] in ("tinyint", "smallint", "int", "bigint"))
+        codes = {c: i for i, c in enumerate(freq_columns)}
+        freq = value_frequencies(windowed, group, freq_columns,
+                                 first_seen=any(kind == "argmax" for kind, _ in stats))
+        summary_aggs = [_stat_agg(kind, c, types[c] in ("tinyint", "smallint", "int", "bigint"), codes[c])
                         for kind, c in stats if kind != "entropy"]
         if summary_aggs:
             summary = freq.groupBy(*group).agg(*summary_aggs)
             out = out.join(summary, group, "left")
         for kind, c in stats:
             if kind == "entropy":
-                out = out.join(_entropy(freq, group, c), group, "left")
+                out = out.join(_entropy(freq, group, c, codes[c]), group, "left")
     if "top_src_fanout" in specials:
         out = out.join(_top_source_fanout(windowed, GROUP), GROUP, "left")
 
     finals = [col for fam in families for col in fam.finals()]
-    return out.select("window", "k", "_ws", *keys, *finals)
-
-
-def with_bounds(df: DataFrame) -> DataFrame:
-    """Add ``window_start`` and ``window_end`` from ``_ws`` and the scale name."""
-    sizes = F.create_map(*[x for name, size in SCALE_SIZES_US.items()
-                           for x in (F.lit(name), F.lit(size).cast("bigint"))])
-    return (df.withColumn("window_start", F.timestamp_micros(F.col("_ws")))
-            .withColumn("window_end", F.timestamp_micros(F.col("_ws") + F.element_at(sizes, F.col("window")))))
+    return out.select("_scale", "k", *keys, *finals)
+
+
+def with_bounds(df: DataFrame, grid) -> DataFrame:
+    """Add ``window``, ``window_start`` and ``window_end`` from the scale position and ``k``."""
+    pick = F.col("_scale") + 1
+    names = F.element_at(F.array(*[F.lit(s.name) for s in grid.scales]), pick)
+    steps = F.element_at(F.array(*[F.lit(s.step_us).cast("bigint") for s in grid.scales]), pick)
+    sizes = F.element_at(F.array(*[F.lit(s.size_us).cast("bigint") for s in grid.scales]), pick)
+    ws = F.lit(grid.origin_us or 0).cast("bigint") + F.col("k") * steps
+    return (df.withColumn("window", names)
+            .withColumn("window_start", F.timestamp_micros(ws))
+            .withColumn("window_end", F.timestamp_micros(ws + sizes)))
 
 
 def ratio(num_col: Column, den_col: Column) -> Column:

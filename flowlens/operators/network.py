@@ -96,14 +96,14 @@ def network_windows(spark: SparkSession, flows: DataFrame, grid: Grid, families=
     windowed = assign_windows(prepared, grid)
     if gaps:
         windowed = windowed.withColumn("_gap", gap_us() if not grid.empty else F.lit(None).cast("bigint"))
-    agg = aggregate_lens(windowed, [], fams).drop("_ws")
+    agg = aggregate_lens(windowed, [], fams)
     if grid.empty:
-        windows = (agg.select("window", "k").withColumn("_ws", F.lit(None).cast("bigint"))
+        windows = (agg.select("_scale", "k").withColumn("window", F.lit(None).cast("string"))
                    .withColumn("window_start", F.lit(None).cast("timestamp"))
                    .withColumn("window_end", F.lit(None).cast("timestamp")))
     else:
         windows = dense_grid(spark, grid)
-    out = windows.join(agg, ["window", "k"], "left")
+    out = windows.join(agg, ["_scale", "k"], "left")
     outputs = []
     for f in fams:
         if f.name == "label":
