@@ -108,7 +108,7 @@ def host_window_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The stored table is first staged once, partitioned by arrival hour, the way batches
     arrive as files in production; each batch then reads only its own partition. Only
-    the list of batch ids (one per arrival hour) comes to the driver.
+    the list of batch ids (one per arrival hour) comes to Spark's driver.
     """
     base = job_dir(spark, "host_window_upsert", out_dir)
     table = HostWindowTable(spark, os.path.join(base, "table"), int(CAPTURE_ORIGIN.timestamp()) * 1_000_000)
