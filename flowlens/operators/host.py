@@ -115,13 +115,15 @@ HOST_FAMILIES: tuple[Family, ...] = (
 HOST_FAMILY_NAMES = tuple(f.name for f in HOST_FAMILIES)
 
 
-def host_windows(flows: DataFrame, grid: Grid, families=None, label_col: str | None = "label") -> DataFrame:
+def host_windows(flows: DataFrame, grid: Grid, families=None, label_col: str | None = "label",
+                 by: tuple[str, ...] = ()) -> DataFrame:
     """Host-lens table: one row per (window, active source host) at every scale of ``grid``.
 
     ``flows`` has canonical column names. ``families`` picks feature families by name
     (default all); families whose inputs are missing are left out. Flows with a null
     source are in no host row. A ``label`` column (majority label) is added when
-    ``label_col`` is a column of ``flows``.
+    ``label_col`` is a column of ``flows``. ``by`` names non-null columns that split hosts
+    further (a sensor feed, a site); they come before ``host_ip`` in the output.
     """
     if "src_ip" not in flows.columns:
         raise ValueError("the host lens needs a src_ip column")
@@ -129,16 +131,17 @@ def host_windows(flows: DataFrame, grid: Grid, families=None, label_col: str | N
     with_label = label_col is not None and label_col in flows.columns
     if with_label:
         fams.append(label_family(label_col))
+    keys = [*by, "src_ip"]
     prepared = prepare_flows(flows).where(F.col("src_ip").isNotNull())
     gaps = any(f.gaps for f in fams)
     if gaps and not grid.empty:
-        prepared = with_previous(prepared, ["src_ip"], grid.max_size_us, HOST_BUCKET_US)
+        prepared = with_previous(prepared, keys, grid.max_size_us, HOST_BUCKET_US)
     windowed = assign_windows(prepared, grid)
     if gaps:
         windowed = windowed.withColumn("_gap", gap_us() if not grid.empty else F.lit(None).cast("bigint"))
-    out = with_bounds(aggregate_lens(windowed, ["src_ip"], fams), grid)
+    out = with_bounds(aggregate_lens(windowed, keys, fams), grid)
     outputs = [o for f in fams if f.name != "label" for o in f.outputs]
-    cols = ["window", "window_start", "window_end", F.col("src_ip").alias("host_ip"), *outputs,
+    cols = ["window", "window_start", "window_end", *by, F.col("src_ip").alias("host_ip"), *outputs,
             F.lit("host").alias("analysis_type")]
     if with_label:
         cols.append("label")

@@ -125,6 +125,23 @@ def host_windows_table(spark: SparkSession, data_dir: str, scale: str = HOST_SCA
     return host_windows(flows, grid, label_col=label_col)
 
 
+def sensor_host_windows(spark: SparkSession, data_dir: str, scale: str = HOST_SCALE) -> DataFrame:
+    """Host-lens features of all four sensor feeds, per feed and host, on one shared grid.
+
+    The feeds are mapped to canonical flows and combined; ``source`` names the feed, so a
+    host seen by two sensors gets one profile per sensor and no sensor's flows fill
+    another's gaps. The grid spans all feeds, so windows line up across them.
+    """
+    from flowlens.io import read_table
+    from flowlens.operators.grid import data_grid, make_scales
+    from flowlens.plans.ingest import FEEDS
+    from flowlens.sources.unified import unify_flows
+
+    flows = unify_flows({t: read_table(spark, data_dir, t) for t in FEEDS})
+    grid = data_grid(flows, make_scales(scale))
+    return host_windows(flows, grid, by=("source",))
+
+
 # Hosts that connect at regular, slow intervals: at least 8 flows in a 15-minute window,
 # a mean gap of at least a minute and a coefficient of variation under 0.1.
 BEACON_MIN_FLOWS = 8

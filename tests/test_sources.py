@@ -58,3 +58,23 @@ def test_zeek_header_blocks_split_across_line_blocks(spark, data_root):
     small, _ = parse_zeek_lines(lines, block_lines=7)
     large, _ = parse_zeek_lines(lines)
     assert_same_rows(small.toPandas(), large.toPandas())
+
+
+def test_sensor_host_windows_equal_per_feed_runs(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from flowlens.operators.grid import data_grid, make_scales
+    from flowlens.operators.host import host_windows
+    from flowlens.plans.host import sensor_host_windows
+    from flowlens.plans.ingest import FEEDS
+    from flowlens.sources.unified import unify_flows
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    got = sensor_host_windows(spark, data_dir, "1hr")
+    unified = unify_flows({t: read_table(spark, data_dir, t) for t in FEEDS})
+    grid = data_grid(unified, make_scales("1hr"))
+    for feed in FEEDS:
+        alone = host_windows(unified.where(F.col("source") == feed), grid).toPandas()
+        part = got.where(F.col("source") == feed).drop("source").toPandas()
+        assert len(alone) > 0
+        assert_same_rows(part, alone)
