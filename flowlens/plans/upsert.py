@@ -103,21 +103,29 @@ def arrival_batches(flows: DataFrame) -> DataFrame:
     return flows.withColumn("_batch", floor_div(F.unix_micros("ingest_ts"), HOUR_US))
 
 
+def arrival_batch(flows: DataFrame, batch: int) -> DataFrame:
+    """The rows of one arrival hour, as a range on ``ingest_ts`` that reaches the scan.
+
+    On a table stored in arrival order, Parquet statistics let the scan skip every row
+    group outside the hour.
+    """
+    start = F.timestamp_micros(F.lit(batch * HOUR_US).cast("bigint"))
+    end = F.timestamp_micros(F.lit((batch + 1) * HOUR_US).cast("bigint"))
+    return flows.where((F.col("ingest_ts") >= start) & (F.col("ingest_ts") < end))
+
+
 def host_window_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge ``flow_log`` hour by hour of arrival into the host window table; return the table.
 
-    The stored table is first staged once, partitioned by arrival hour, the way batches
-    arrive as files in production; each batch then reads only its own partition. Only
-    the list of batch ids (one per arrival hour) comes to Spark's driver.
+    Each batch is the table's rows of one arrival hour, applied in order. Only the list of
+    batch ids (one per arrival hour) comes to Spark's driver.
     """
-    base = job_dir(spark, "host_window_upsert", out_dir)
-    table = HostWindowTable(spark, os.path.join(base, "table"), int(CAPTURE_ORIGIN.timestamp()) * 1_000_000)
-    staged = os.path.join(base, "arrivals")
-    arrival_batches(load_flows(spark, data_dir)).write.partitionBy("_batch").parquet(staged)
-    arrivals = spark.read.parquet(staged)
-    batches = sorted(r["_batch"] for r in arrivals.select("_batch").distinct().collect())
+    table = HostWindowTable(spark, job_dir(spark, "host_window_upsert", out_dir),
+                            int(CAPTURE_ORIGIN.timestamp()) * 1_000_000)
+    flows = load_flows(spark, data_dir)
+    batches = sorted(r["_batch"] for r in arrival_batches(flows).select("_batch").distinct().collect())
     for batch in batches:
-        table.apply(batch, arrivals.where(F.col("_batch") == batch))
+        table.apply(batch, arrival_batch(flows, batch))
     table.compact()
     return table.read()
 
