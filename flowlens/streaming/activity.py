@@ -111,3 +111,27 @@ SELECT {ts_sql(f"{_O_US} + k * 60000000")} AS window_start, {ts_sql(f"{_O_US} +
   coalesce(sum(CASE WHEN late OR dst_bytes IS NULL OR isnan(dst_bytes) THEN 0.0 ELSE dst_bytes END), 0.0) AS dst_bytes_sum,
   count(*) FILTER (WHERE late) AS late_count
 FROM t GROUP BY k"""
+
+
+def target_fan_in(flows: DataFrame, origin: datetime = CAPTURE_ORIGIN, size_s: int = 60,
+                  lateness: str = "6 hours", lg_k: int = 12) -> DataFrame:
+    """Per destination and tumbling window: flows and the estimated number of distinct sources.
+
+    The distinct count is an HLL sketch, a fixed-size state per group however many
+    sources a flood brings; small counts stay exact.
+    """
+    win = _window(origin, size_s, size_s)
+    rows = (flows.where(F.col("timestamp").isNotNull() & F.col("dst_ip").isNotNull())
+            .withWatermark("timestamp", lateness))
+    agg = rows.groupBy(win.alias("w"), F.col("dst_ip").alias("target_ip")).agg(
+        F.count(F.lit(1)).alias("target_incoming_count"), F.hll_sketch_agg("src_ip", lg_k).alias("_sk"))
+    return (agg.where(F.col("w.start") >= F.lit(origin))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "target_ip",
+                    "target_incoming_count", F.hll_sketch_estimate("_sk").alias("approx_unique_sources")))
+
+
+def streaming_target_fan_in(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream ``flow_log`` into per-minute fan-in of every destination, updated in place."""
+    agg = target_fan_in(read_stream(spark, data_dir, "flow_log", max_files_per_trigger))
+    return _run(spark, agg, "streaming_target_fan_in", ["window_start", "target_ip"], out_dir)

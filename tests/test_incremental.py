@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from frames import assert_same_rows
 from flowlens.io import read_table
 from flowlens.plans.upsert import HostWindowTable, arrival_batches
-from flowlens.streaming.activity import CAPTURE_ORIGIN, host_activity, network_volume_late
+from flowlens.streaming.activity import CAPTURE_ORIGIN, host_activity, network_volume_late, target_fan_in
 from flowlens.streaming.archive import read_archive, start_archive, with_event_hour
 from flowlens.streaming.changelog import latest, run_update_query
 from flowlens.streaming.source import read_stream_path
@@ -57,7 +57,8 @@ def test_streaming_aggregates_match_batch(spark, data_root, tmp_path):
     src.mkdir()
     for i, chunk in enumerate(chunks):
         _deliver(chunk, src, i)
-    for build, keys in [(host_activity, ["window_start", "host_ip"]), (network_volume_late, ["window_start"])]:
+    for build, keys in [(host_activity, ["window_start", "host_ip"]), (network_volume_late, ["window_start"]),
+                        (target_fan_in, ["window_start", "target_ip"])]:
         table, ck = str(tmp_path / build.__name__ / "t"), str(tmp_path / build.__name__ / "ck")
         agg = build(read_stream_path(spark, str(src), schema, 1))
         run_update_query(agg, table, ck)
