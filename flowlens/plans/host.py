@@ -165,6 +165,26 @@ def beacon_candidates(spark: SparkSession, data_dir: str, scale: str = "15min",
                     "window", "window_start", "window_end"))
 
 
+def beacon_candidates_by_pair(spark: SparkSession, data_dir: str, scale: str = "15min",
+                              min_flows: int = BEACON_MIN_FLOWS, min_mean_gap_s: float = BEACON_MIN_MEAN_GAP_S,
+                              max_cv: float = BEACON_MAX_CV) -> DataFrame:
+    """Beacon suspects per (source, destination) pair and window.
+
+    A beacon on a busy workstation is regular only towards its server; the host's other
+    traffic breaks the regularity of its overall gaps. Gaps are taken per pair, with the
+    same thresholds as the host hunt.
+    """
+    flows, grid = flows_and_grid(spark, data_dir, scale)
+    pairs = flows.where(F.col("dst_ip").isNotNull())
+    feats = host_windows(pairs, grid, families=["conn_count", "inter_arrival", "beacon_cv"], label_col=None,
+                         by=("dst_ip",))
+    return (feats.where((F.col("host_conn_count") >= min_flows) & (F.col("host_iat_mean") >= min_mean_gap_s)
+                        & (F.col("host_iat_cv") < max_cv))
+            .select("host_ip", "dst_ip", F.col("host_conn_count").alias("pair_conn_count"),
+                    F.col("host_iat_mean").alias("pair_iat_mean"), F.col("host_iat_cv").alias("pair_iat_cv"),
+                    "window", "window_start", "window_end"))
+
+
 def inter_arrival_gaps(spark: SparkSession, data_dir: str, scale: str = HOST_SCALE) -> DataFrame:
     """Each gap between consecutive flows of a source host inside a window, one row per gap."""
     flows, grid = flows_and_grid(spark, data_dir, scale)
@@ -272,6 +292,13 @@ BEACON_CANDIDATES_SQL = (
     f'"window", window_start, window_end FROM host\n'
     f"WHERE host_conn_count >= {BEACON_MIN_FLOWS} AND host_iat_mean >= {BEACON_MIN_MEAN_GAP_S} "
     f"AND host_iat_cv < {BEACON_MAX_CV}")
+BEACON_CANDIDATES_BY_PAIR_SQL = f"""WITH {grid_ctes("15min")},
+pw AS (SELECT *, us - lag(us) OVER (PARTITION BY "window", k, src_ip, dst_ip ORDER BY us) AS gap
+       FROM fw WHERE src_ip IS NOT NULL AND dst_ip IS NOT NULL),
+pa AS (SELECT "window", k, ws, we, src_ip, dst_ip, count(*) AS n, avg(gap) / 1e6 AS m, stddev_pop(gap) / 1e6 AS sd
+       FROM pw GROUP BY ALL)
+SELECT src_ip AS host_ip, dst_ip, n AS pair_conn_count, m AS pair_iat_mean, sd / m AS pair_iat_cv, {bounds_cols()}
+FROM pa WHERE n >= {BEACON_MIN_FLOWS} AND m >= {BEACON_MIN_MEAN_GAP_S} AND m > 0 AND sd / m < {BEACON_MAX_CV}"""
 INTER_ARRIVAL_GAPS_SQL = f"""WITH {grid_ctes(HOST_SCALE)},
 hw AS (SELECT *, us - lag(us) OVER (PARTITION BY "window", k, src_ip ORDER BY us) AS gap
        FROM fw WHERE src_ip IS NOT NULL)
