@@ -1,6 +1,7 @@
 """Generic per-window aggregation shared by the network, host and target lenses.
 
-A lens groups flow-window rows by ``(window, k)`` plus an entity key. Its features come
+A lens groups flow-window rows by window (scale position and index ``k``) plus an
+entity key. Its features come
 in *families*. A family declares the input columns it needs, the aggregates it adds to
 the main ``groupBy``, the statistics it needs over value frequencies, and the final
 expressions that name its output columns. Only the chosen families are planned, so a
@@ -18,7 +19,7 @@ lands whole in one task.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,9 +43,11 @@ class Family:
     """A group of features computed together.
 
     ``aggs`` maps intermediate names to aggregates of the main ``groupBy``; families may
-    share a name for the same aggregate. ``stats`` lists ``(kind, column)`` pairs over value frequencies, with kind one of
-    ``distinct``, ``top``, ``singles``, ``argmax``, ``majority`` or ``entropy``. They are
-    available to ``finals`` as ``_<kind>_<column>``.
+    share a name for the same aggregate. ``stats`` lists ``(kind, column)`` pairs over
+    value frequencies, with kind one of ``distinct``, ``top``, ``singles``, ``argmax``,
+    ``majority`` or ``entropy``; they reach ``finals`` as ``_<kind>_<column>``. ``gaps``
+    asks for inter-arrival gaps (``_gap``) and ``special`` for a feature built apart
+    (the fan-out of the busiest source).
     """
 
     name: str
@@ -55,7 +58,6 @@ class Family:
     stats: tuple[tuple[str, str], ...] = ()
     gaps: bool = False
     special: str | None = None
-    extra: dict = field(default_factory=dict)
 
 
 def prepare_flows(flows: DataFrame) -> DataFrame:
