@@ -78,3 +78,19 @@ def test_sensor_host_windows_equal_per_feed_runs(spark, data_root):
         part = got.where(F.col("source") == feed).drop("source").toPandas()
         assert len(alone) > 0
         assert_same_rows(part, alone)
+
+
+def test_zeek_line_numbers_across_file_splits(spark, data_root, tmp_path):
+    lines = read_table(spark, os.path.join(data_root, "sf0.01"), "zeek_conn_lines").toPandas()
+    name, part = max(lines.groupby("log_file"), key=lambda kv: len(kv[1]))
+    path = tmp_path / "one.log"
+    path.write_text("\n".join(part.sort_values("line_no")["line"].fillna("")) + "\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        assert spark.read.text(str(path)).rdd.getNumPartitions() > 3
+        got = read_zeek_lines(spark, str(path)).toPandas()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = part.assign(log_file=got["log_file"].iloc[0])[["log_file", "line_no", "line"]]
+    assert_same_rows(got[["log_file", "line_no", "line"]], expected.fillna({"line": ""}))
