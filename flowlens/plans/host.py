@@ -11,7 +11,7 @@ from flowlens.operators.grid import assign_windows
 from flowlens.operators.host import HOST_BUCKET_US, host_windows
 from flowlens.operators.lens import prepare_flows
 from flowlens.plans.common import flows_and_grid
-from flowlens.plans.sqltext import bounds_cols, grid_ctes, num_sql
+from flowlens.plans.sqltext import bounds_cols, grid_ctes, num_sql, ts_sql
 
 HOST_SCALE = "15min"
 KEY = ["window", "window_start", "window_end", "host_ip"]
@@ -165,6 +165,39 @@ def beacon_candidates(spark: SparkSession, data_dir: str, scale: str = "15min",
                     "window", "window_start", "window_end"))
 
 
+# Largest share of a window's network volume that still counts as hiding in the traffic.
+STEALTH_MAX_SHARE = 0.01
+
+
+def stealth_beacons(spark: SparkSession, data_dir: str, scale: str = "15min",
+                    max_share: float = STEALTH_MAX_SHARE) -> DataFrame:
+    """Beacon suspects whose traffic is a negligible share of the network's volume.
+
+    Regular, slow connection gaps (the beacon hunt's thresholds) combined with the
+    anomaly differential: the host's bytes over all bytes of the window, at most
+    ``max_share``. The network side has one row per window and is broadcast when the
+    grid, known in advance, is small enough.
+    """
+    from flowlens.operators import matrix as mx
+    from flowlens.operators.network import network_windows
+
+    flows, grid = flows_and_grid(spark, data_dir, scale)
+    hosts = host_windows(flows, grid, families=["conn_count", "inter_arrival", "beacon_cv", "bytes_sent",
+                                                "bytes_recv"], label_col=None)
+    net = network_windows(spark, flows, grid, families=["orig_bytes", "dst_bytes"], label_col=None).select(
+        "window", "window_start", (F.col("orig_bytes_sum") + F.col("dst_bytes_sum")).alias("_net_volume"))
+    if mx.window_count(grid) <= mx.BROADCAST_WINDOW_LIMIT:
+        net = F.broadcast(net)
+    share = (F.col("host_bytes_sent_sum") + F.col("host_bytes_recv_sum")) / (F.col("_net_volume") + F.lit(1e-9))
+    return (hosts.where((F.col("host_conn_count") >= BEACON_MIN_FLOWS)
+                        & (F.col("host_iat_mean") >= BEACON_MIN_MEAN_GAP_S) & (F.col("host_iat_cv") < BEACON_MAX_CV))
+            .join(net, ["window", "window_start"])
+            .withColumn("anomaly_differential", share)
+            .where(F.col("anomaly_differential") <= max_share)
+            .select("host_ip", "window", "window_start", "window_end", "host_conn_count", "host_iat_mean",
+                    "host_iat_cv", "anomaly_differential"))
+
+
 def beacon_candidates_by_pair(spark: SparkSession, data_dir: str, scale: str = "15min",
                               min_flows: int = BEACON_MIN_FLOWS, min_mean_gap_s: float = BEACON_MIN_MEAN_GAP_S,
                               max_cv: float = BEACON_MAX_CV) -> DataFrame:
@@ -299,6 +332,17 @@ pa AS (SELECT "window", k, ws, we, src_ip, dst_ip, count(*) AS n, avg(gap) / 1e6
        FROM pw GROUP BY ALL)
 SELECT src_ip AS host_ip, dst_ip, n AS pair_conn_count, m AS pair_iat_mean, sd / m AS pair_iat_cv, {bounds_cols()}
 FROM pa WHERE n >= {BEACON_MIN_FLOWS} AND m >= {BEACON_MIN_MEAN_GAP_S} AND m > 0 AND sd / m < {BEACON_MAX_CV}"""
+STEALTH_BEACONS_SQL = f"""{_host_sql("15min")},
+net AS (SELECT "window", k, sum({num_sql("orig_bytes")} + {num_sql("dst_bytes")}) AS total FROM fw GROUP BY ALL),
+hk AS (SELECT "window", k, ws, src_ip, sum({num_sql("orig_bytes")} + {num_sql("dst_bytes")}) AS vol
+       FROM fw WHERE src_ip IS NOT NULL GROUP BY ALL)
+SELECT h.host_ip, h."window", h.window_start, h.window_end, h.host_conn_count, h.host_iat_mean, h.host_iat_cv,
+  hk.vol / (net.total + 1e-9) AS anomaly_differential
+FROM host h
+JOIN hk ON hk."window" = h."window" AND {ts_sql("hk.ws")} = h.window_start AND hk.src_ip = h.host_ip
+JOIN net ON net."window" = hk."window" AND net.k = hk.k
+WHERE h.host_conn_count >= {BEACON_MIN_FLOWS} AND h.host_iat_mean >= {BEACON_MIN_MEAN_GAP_S}
+  AND h.host_iat_cv < {BEACON_MAX_CV} AND hk.vol / (net.total + 1e-9) <= {STEALTH_MAX_SHARE}"""
 INTER_ARRIVAL_GAPS_SQL = f"""WITH {grid_ctes(HOST_SCALE)},
 hw AS (SELECT *, us - lag(us) OVER (PARTITION BY "window", k, src_ip ORDER BY us) AS gap
        FROM fw WHERE src_ip IS NOT NULL)

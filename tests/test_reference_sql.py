@@ -16,7 +16,7 @@ CASES = [
         "host_port_diversity", "host_protocol_count", "host_inter_arrival", "host_beacon_cv", "host_duration",
         "host_failed_conns", "host_state_entropy", "host_protocol_mix", "host_top_destination",
         "host_internal_external", "host_common_ports", "host_port_scan_score", "beacon_candidates",
-        "beacon_candidates_by_pair", "inter_arrival_gaps")
+        "beacon_candidates_by_pair", "stealth_beacons", "inter_arrival_gaps")
 ] + [
     (network, n) for n in (
         "net_conn_count", "net_orig_bytes", "net_dst_bytes", "net_bytes_ratio", "net_duration", "net_diversity",
