@@ -241,4 +241,3 @@ def label_family(label_col: str) -> Family:
         finals=lambda: [F.coalesce(F.col(f"_majority_{label_col}").cast("string"),
                                    F.lit("unknown")).alias("label")],
     )
-

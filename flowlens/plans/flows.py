@@ -119,5 +119,3 @@ FLAG_INTERNAL_DST_SQL = f"""SELECT flow_id, dst_ip, coalesce(regexp_matches(dst_
 FROM flow_log"""
 FLAG_COMMON_PORT_SQL = f"""SELECT flow_id, dst_port, coalesce(dst_port IN ({", ".join(str(p) for p in COMMON_PORTS)}), false) AS is_common
 FROM flow_log"""
-
-
