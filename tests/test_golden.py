@@ -276,3 +276,26 @@ def test_grid_matches_interval_definition():
             brute = k
             k += 1
         assert last == brute, (size, step, span)
+
+
+def test_matrix_slices_equal_lens_tables(spark, data_root):
+    import os
+
+    from frames import assert_same_rows
+    from flowlens.io import read_table
+    from flowlens.plans.matrix import multi_scale_feature_matrix
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    matrix = multi_scale_feature_matrix(spark, data_dir)
+    flows = read_table(spark, data_dir, "flow_log")
+    grid = data_grid(flows, make_scales())
+    builders = {"network": lambda: network_windows(spark, flows, grid), "host": lambda: host_windows(flows, grid),
+                "target": lambda: target_windows(flows, grid)}
+    for lens, build in builders.items():
+        table = build()
+        cols = [c for c in table.columns if c not in ("window", "analysis_type")]
+        for scale in ("10s", "1hr"):
+            part = matrix.where(F.col(f"view_{lens}") & F.col(f"scale_{scale}")).select(*cols).toPandas()
+            alone = table.where(F.col("window") == scale).select(*cols).toPandas()
+            assert len(alone) > 0
+            assert_same_rows(part, alone)
