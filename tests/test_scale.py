@@ -104,8 +104,9 @@ def _check_error(got, exact, pairs):
         assert (m.loc[m[e] <= 10, a] == m.loc[m[e] <= 10, e]).all()
 
 
-def test_approx_within_bounds(spark, data_root):
-    sf = os.path.join(data_root, "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approx_within_bounds(spark, data_root, folder):
+    sf = os.path.join(data_root, folder)
     exact = network.net_diversity(spark, sf).where("unique_src_ips IS NOT NULL").toPandas()
     _check_error(approx.approx_net_diversity(spark, sf).toPandas(), exact,
                  [("approx_src_ips", "unique_src_ips"), ("approx_dst_ips", "unique_dst_ips"),

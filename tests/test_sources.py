@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from frames import assert_same_rows
 from flowlens.io import read_table
 from flowlens.sources.csv import cicids_to_canonical, netflow_to_canonical, read_cicids_csv, read_netflow_csv
@@ -94,3 +96,20 @@ def test_zeek_line_numbers_across_file_splits(spark, data_root, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     expected = part.assign(log_file=got["log_file"].iloc[0])[["log_file", "line_no", "line"]]
     assert_same_rows(got[["log_file", "line_no", "line"]], expected.fillna({"line": ""}))
+
+
+def test_text_times_that_do_not_parse_fail(spark):
+    import pytest
+
+    from flowlens.functions import parse_timestamp
+    from flowlens.functions.timestamps import CICIDS_PATTERN, NETFLOW_PATTERN
+
+    good = spark.createDataFrame([("3/5/2024 9:05",), ("12/31/2024 23:59:59",)], "t string")
+    assert good.select(parse_timestamp("t", CICIDS_PATTERN).isNotNull()).collect() == [(True,), (True,)]
+    frac = spark.createDataFrame([("2024-03-05 06:00:01.5",), ("2024-03-05 06:00:01.123456",)], "t string")
+    micros = [r[0] for r in frac.select(F.unix_micros(parse_timestamp("t", NETFLOW_PATTERN))).collect()]
+    assert [m % 1_000_000 for m in micros] == [500000, 123456]
+    bad = spark.createDataFrame([("2024-03-05 06:00",)], "t string")
+    with pytest.raises(Exception):
+        bad.select(parse_timestamp("t", CICIDS_PATTERN)).collect()
+    assert bad.select(parse_timestamp("t", CICIDS_PATTERN, strict=False)).first()[0] is None
