@@ -113,3 +113,16 @@ def test_text_times_that_do_not_parse_fail(spark):
     with pytest.raises(Exception):
         bad.select(parse_timestamp("t", CICIDS_PATTERN)).collect()
     assert bad.select(parse_timestamp("t", CICIDS_PATTERN, strict=False)).first()[0] is None
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_path, capsys):
+    from flowlens.__main__ import jobs, main
+
+    assert {"host_beacon_cv", "multi_scale_feature_matrix", "zeek_conn_log_ingest"} <= set(jobs())
+    assert main(["--list"], spark=spark) == 0
+    assert "host_beacon_cv:" in capsys.readouterr().out
+    out = tmp_path / "cv"
+    assert main(["host_beacon_cv", os.path.join(data_root, "sf0.001"), str(out), "--scale", "5min"], spark=spark) == 0
+    written = spark.read.parquet(str(out))
+    assert written.columns == ["window", "window_start", "window_end", "host_ip", "host_iat_cv"]
+    assert written.where(F.col("window") != "5min").count() == 0 and written.count() > 0
