@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -299,3 +300,24 @@ def test_matrix_slices_equal_lens_tables(spark, data_root):
             alone = table.where(F.col("window") == scale).select(*cols).toPandas()
             assert len(alone) > 0
             assert_same_rows(part, alone)
+
+
+@pytest.mark.parametrize("fraction", [0.25, 0.3, 1.0, 1.5])
+def test_window_assignment_matches_brute_force(spark, fraction):
+    rng = np.random.default_rng(int(fraction * 100))
+    offsets = sorted(set(int(x) for x in rng.integers(0, 95_000_000, size=60)))
+    offsets += [offsets[0] + 2_500_000, offsets[0] + 10_000_000]
+    rows = [(i, ORIGIN + timedelta(microseconds=o)) for i, o in enumerate(offsets)]
+    df = spark.createDataFrame(rows, "flow_id bigint, timestamp timestamp").withColumn(
+        "_us", F.unix_micros("timestamp"))
+    grid = data_grid(df, make_scales("10s", fraction))
+    scale = grid.scales[0]
+    got = {(r["flow_id"], r["k"]) for r in assign_windows(df, grid).select("flow_id", "k").collect()}
+    t0, t1 = min(offsets), max(offsets)
+    expected = set()
+    k = 0
+    while t0 + k * scale.step_us + scale.size_us <= t1 + scale.step_us:
+        start = t0 + k * scale.step_us
+        expected |= {(i, k) for i, o in enumerate(offsets) if start <= o < start + scale.size_us}
+        k += 1
+    assert got == expected
