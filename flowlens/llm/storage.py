@@ -38,3 +38,8 @@ def with_id(docs: DataFrame) -> DataFrame:
 def original_id(column) -> Column:
     """The document id as it was before `with_id`."""
     return F.when(column != NO_ID, column)
+
+
+def small_side(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """A stored table for one side of a join, broadcast only if it has at most `rows` rows."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
