@@ -1,6 +1,6 @@
 """Removal of passages that repeat across a corpus, by super-k-mers.
 
-Every window of 20 words has a minimiser, the run of six words with the smallest hash in
+Every window of 20 words has a minimiser, the run of four words with the smallest hash in
 it. Neighbouring windows mostly share it, so they travel together as one string to the
 minimiser's bucket, where sorting finds each distinct window and its first place. Runs of
 words that are very common in the corpus rank last as minimisers, and a window that occurs
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from flowlens.llm.storage import original_id, table, with_id
 from flowlens.llm.words import Words, slices, split_words, utf8
 
-WINDOW, SEED = 20, 6
+WINDOW, SEED = 20, 4
 BATCH_BYTES = 1 << 22
-BUCKET_WORDS = 1 << 20
+BUCKET_WORDS = 1 << 19
 #: Cells that count runs of words, and the share of all runs from which a cell counts as common.
 CELL_BITS, COMMON = 22, 2.0**-16
 SECOND_STEP = np.uint64(0x2545F4914F6CDD1D)
@@ -92,7 +92,7 @@ def _super_kmers(batches: Iterator[pa.RecordBatch], common: np.ndarray, buckets:
     """Super-k-mers packed by bucket; a row without texts lists windows already known to repeat."""
     rare = np.ones(1 << CELL_BITS, np.uint64)
     rare[common] = 0
-    high = np.uint64(1 << 63)
+    high, packer = np.uint64(1 << 63), pa.Codec("zstd", compression_level=6)
     for batch in slices(batches, size=BATCH_BYTES):
         batch = pa.Table.from_batches([batch]).sort_by([("id", "ascending"), ("version", "ascending")]).combine_chunks()
         words = split_words(utf8(batch.column("text").combine_chunks()))
@@ -125,7 +125,7 @@ def _super_kmers(batches: Iterator[pa.RecordBatch], common: np.ndarray, buckets:
             "bucket": numbers, "ids": _lists(ids[a], cuts, pa.int64()), "versions": _lists(versions[a], cuts, pa.int32()),
             "starts": _lists(starts[a], cuts, pa.int32()), "lengths": _lists(top - low, cuts, pa.int32()),
             "size": pa.array(list(map(len, texts)), pa.int64()),
-            "texts": pa.array([pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())})
+            "texts": pa.array([packer.compress(t, asbytes=True) for t in texts], pa.binary())})
 
 
 REMOVED = "id long, version int, start int, windows int"
