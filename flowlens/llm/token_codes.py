@@ -13,10 +13,11 @@ about a million tokens, the ids of their documents and where each document begin
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from flowlens.llm.storage import original_id, table, with_id
 from flowlens.llm.words import slices, utf8
 
 SEGMENT_TOKENS = 1 << 20
-CACHED_WORDS = 1 << 19
+CACHED_WORDS = 1 << 20
 DIRECTORY_BITS = 512
 #: Number of tokens and of levels; then for each level the number of its bytes.
 HEAD, LEVEL = struct.Struct("<QI"), struct.Struct("<Q")
@@ -98,31 +99,66 @@ class TokenCodes:
 class WordTokenizer:
     """Encodes texts word by word and remembers the words it has seen.
 
-    For tokenizers that cut texts at white space and drop it, this gives the ids of the
-    whole text. Words are cut at ASCII white space only; any other stays inside its piece.
+    For tokenizers that cut texts at white space and drop it, that keep letters apart from
+    punctuation and that mark the end of each piece, this gives the ids of the whole text.
+    Words are cut at ASCII white space only; any other stays inside its piece.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
-
-    def __call__(self, text: bytes) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        words = text.split()
-        new = list(set(words).difference(self.known))
+        self.tokenizer, self.words, self.pieces = Tokenizer.from_file(path), {}, {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            raise ValueError(f"the tokenizer in {path} does not mark where words end")
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def _encode_pieces(self, pieces: list[str]) -> None:
+        """Learn the ids of runs of letters, many in one call, and of other pieces one by one."""
+        letters = [p for p in pieces if p.isalpha()]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = (4 * np.append(0, np.flatnonzero(self.ends[ids]) + 1)).tolist()
+        if len(cuts) == len(letters) + 1:
+            data = ids.tobytes()
+            self.pieces.update((p, data[i:j]) for p, i, j in zip(letters, cuts, cuts[1:]))
+        rest = [p for p in pieces if p not in self.pieces]
+        self.pieces.update((p, struct.pack(f"<{len(e.ids)}I", *e.ids)) for p, e in zip(
+            rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
+
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        found = [text.split() for text in texts]
+        new = set().union(*found).difference(self.words)
         if new:
-            if len(self.known) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            self.known.update((w, struct.pack(f"<{len(e.ids)}I", *e.ids)) for w, e in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words))
+            if len(self.words) > CACHED_WORDS:
+                self.words.clear()
+                self.pieces.clear()
+                new = set().union(*found)
+            parts = []
+            for word in new:
+                whole = word.decode("utf-8", "replace")
+                stem = whole.rstrip(string.punctuation)
+                tail = whole[len(stem) :]
+                if not stem.isalpha():
+                    stem, tail = whole, ""
+                parts.append((word, stem.lower() if stem.isascii() and stem.isalpha() else stem, tail))
+            missing = {p for _, *pair in parts for p in pair if p}.difference(self.pieces)
+            if missing:
+                self._encode_pieces(list(missing))
+            self.words.update((word, self.pieces[stem] + (self.pieces[tail] if tail else b"")) for word, stem, tail in parts)
+        return [b"".join(map(self.words.__getitem__, words)) for words in found]
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker."""
+    return WordTokenizer(path)
 
 
 def _segments(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    tokenize, end = WordTokenizer(tokenizer_file), struct.pack("<I", end_id)
+    tokenize, end = word_tokenizer(tokenizer_file), struct.pack("<I", end_id)
     part, number, start, held, ids, size = TaskContext.get().partitionId(), 0, 0, [], [], 0
 
     def segment() -> pa.RecordBatch:
@@ -133,8 +169,8 @@ def _segments(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: in
             "codes": pa.array([encode(tokens)], pa.binary())})
 
     for batch in slices(batches):
-        for doc_id, text in zip(batch.column("id").to_pylist(), utf8(batch.column("text"))):
-            held.append(tokenize(text) + end)
+        for doc_id, tokens in zip(batch.column("id").to_pylist(), tokenize(utf8(batch.column("text")))):
+            held.append(tokens + end)
             ids.append(doc_id)
             size += len(held[-1]) // 4
             if size >= SEGMENT_TOKENS:
