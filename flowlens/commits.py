@@ -3,8 +3,8 @@
 Jobs that must survive restarts write every batch attempt to a new folder and never
 change or delete earlier output. Spark's file committer writes ``_SUCCESS`` only after all
 files of a job are in place, so a batch is committed once one of its attempts has the
-marker, and readers take exactly one committed attempt per batch. Replays of a batch are
-deterministic, so any committed attempt holds the same rows.
+marker, and readers take exactly one committed attempt per batch: one of the highest version.
+Replays of a version are deterministic, so any of its attempts holds the same rows.
 """
 
 from __future__ import annotations
@@ -34,23 +34,27 @@ def _committed(spark: SparkSession, folder: str) -> bool:
     return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
 
 
+def committed(spark: SparkSession, root: str, batch: int) -> str | None:
+    """Folder of the batch's newest committed attempt; lists that batch's folder only."""
+    attempts = sorted(_children(spark, f"{root.rstrip('/')}/{BATCH}={batch:012d}"), reverse=True)
+    return next((a for a in attempts if _committed(spark, a)), None)
+
+
+def version(folder: str) -> int:
+    """The version that an attempt was written with."""
+    return int(folder.rstrip("/").rsplit("attempt=", 1)[1].split("-")[0])
+
+
 def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
-    """Batch id -> folder of one committed attempt (the first in name order)."""
-    out: dict[int, str] = {}
-    for batch_dir in sorted(_children(spark, root)):
-        name = batch_dir.rstrip("/").rsplit("/", 1)[-1]
-        if not name.startswith(f"{BATCH}="):
-            continue
-        batch = int(name.split("=", 1)[1])
-        for attempt in sorted(_children(spark, batch_dir)):
-            if _committed(spark, attempt):
-                out[batch] = attempt
-                break
-    return out
-
-
-def write_batch(df: DataFrame, root: str, batch: int) -> str:
-    """Write one attempt of ``batch`` below ``root`` and return its folder."""
-    folder = f"{root.rstrip('/')}/{BATCH}={batch:012d}/attempt={uuid.uuid4().hex}"
+    """Batch id -> folder of its newest committed attempt."""
+    names = (c.rstrip("/").rsplit("/", 1)[-1] for c in _children(spark, root))
+    batches = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH}="))
+    found = {b: committed(spark, root, b) for b in batches}
+    return {b: folder for b, folder in found.items() if folder}
+
+
+def write_batch(df: DataFrame, root: str, batch: int, version: int = 0) -> str:
+    """Write one attempt of ``batch`` below ``root`` and return its folder; higher versions replace lower ones."""
+    folder = f"{root.rstrip('/')}/{BATCH}={batch:012d}/attempt={version:016d}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(folder)
     return folder

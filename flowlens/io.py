@@ -3,39 +3,31 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored under ``data_dir``, spread over the cores."""
-    return spread(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the cluster has cores over all of them.
-
-    A small file with one row group is read by a single task, which would then run
-    every windowing step alone. Large inputs already have many splits and pass through
-    unchanged. Spark reuses the one exchange across all branches of a query.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    """Read the Parquet table ``name`` stored under ``data_dir``."""
+    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder that jobs write below.
 
-    This is the folder named by ``spark.checkpoint.dir``; where that is unset, the
-    session's table warehouse (``spark.sql.warehouse.dir``), which a cluster keeps on
-    shared storage. Tables, stream checkpoints and models written there are seen by every
-    executor and survive the loss of one.
+    This is the folder named by ``spark.checkpoint.dir``. Tables, stream checkpoints and
+    models written there are seen by every executor and survive the loss of one. Only a
+    local session, whose executors share the machine, may leave it unset; its table
+    warehouse is used then.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return path or spark.conf.get("spark.sql.warehouse.dir")
+    if path:
+        return path
+    if not re.fullmatch(r"local(\[[^]]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:

@@ -55,9 +55,10 @@ def flows_time_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """All flows in ascending time order, null times last, for replay and inspection.
 
     Spark range-partitions on the time and sorts each partition, so the export is
-    parallel and its order holds across the written files.
+    parallel and its order holds across the written files. Equal and missing times are
+    ordered by flow id, so that they spread over several partitions too.
     """
-    return load_flows(spark, data_dir).orderBy(F.asc_nulls_last("timestamp"))
+    return load_flows(spark, data_dir).orderBy(F.asc_nulls_last("timestamp"), "flow_id")
 
 
 def coerce_measures(spark: SparkSession, data_dir: str) -> DataFrame:

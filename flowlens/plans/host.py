@@ -175,10 +175,8 @@ def stealth_beacons(spark: SparkSession, data_dir: str, scale: str = "15min",
 
     Regular, slow connection gaps (the beacon hunt's thresholds) combined with the
     anomaly differential: the host's bytes over all bytes of the window, at most
-    ``max_share``. The network side has one row per window and is broadcast when the
-    grid, known in advance, is small enough.
+    ``max_share``.
     """
-    from flowlens.operators import matrix as mx
     from flowlens.operators.network import network_windows
 
     flows, grid = flows_and_grid(spark, data_dir, scale)
@@ -186,8 +184,6 @@ def stealth_beacons(spark: SparkSession, data_dir: str, scale: str = "15min",
                                                 "bytes_recv"], label_col=None)
     net = network_windows(spark, flows, grid, families=["orig_bytes", "dst_bytes"], label_col=None).select(
         "window", "window_start", (F.col("orig_bytes_sum") + F.col("dst_bytes_sum")).alias("_net_volume"))
-    if mx.window_count(grid) <= mx.BROADCAST_WINDOW_LIMIT:
-        net = F.broadcast(net)
     share = (F.col("host_bytes_sent_sum") + F.col("host_bytes_recv_sum")) / (F.col("_net_volume") + F.lit(1e-9))
     return (hosts.where((F.col("host_conn_count") >= BEACON_MIN_FLOWS)
                         & (F.col("host_iat_mean") >= BEACON_MIN_MEAN_GAP_S) & (F.col("host_iat_cv") < BEACON_MAX_CV))

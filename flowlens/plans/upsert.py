@@ -5,7 +5,7 @@ to per-(window, host) deltas on a grid with a fixed origin, so windows line up a
 batches, and the deltas are written once per batch. The table is the merge of all
 committed deltas: counts and byte sums add up, the last ingest time is the greatest. A
 late row simply adds to a window that earlier batches wrote. Re-applying a batch, or all
-batches after a stop, is a no-op because each batch commits once. Compaction folds the
+batches after a stop, is a no-op, and a batch that has grown replaces its earlier result. Compaction folds the
 deltas into a snapshot, so reads stay cheap as batches accumulate.
 """
 
@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.commits import committed_batches, write_batch
+from flowlens.commits import committed, committed_batches, version, write_batch
 from flowlens.functions import num
 from flowlens.io import job_dir
 from flowlens.operators.grid import assign_windows, fixed_grid, floor_div, make_scales
@@ -46,51 +46,55 @@ class HostWindowTable:
                 .agg(F.count(F.lit(1)).alias("host_conn_count"), F.sum("_ob").alias("host_bytes_sent_sum"),
                      F.max("ingest_ts").alias("last_ingest_ts")))
 
-    def applied(self) -> set[int]:
-        """Ids of the batches already merged into the table."""
-        return set(committed_batches(self.spark, os.path.join(self.path, "deltas")))
+    def apply(self, batch: int, rows: DataFrame, size: int | None = None) -> bool:
+        """Merge one arrival batch of ``size`` rows; returns False when it was applied with as many before.
 
-    def apply(self, batch: int, rows: DataFrame) -> bool:
-        """Merge one arrival batch; returns False when it was applied before."""
-        if batch in self.applied():
+        A batch that has grown since replaces its earlier result.
+        """
+        size = rows.count() if size is None else size
+        deltas = os.path.join(self.path, "deltas")
+        known = committed(self.spark, deltas, batch)
+        if known and version(known) >= size:
             return False
-        write_batch(self.deltas(rows).withColumn("_batch", F.lit(batch).cast("bigint")),
-                    os.path.join(self.path, "deltas"), batch)
+        write_batch(self.deltas(rows), deltas, batch, size)
         return True
 
-    def _snapshot(self) -> tuple[int, str | None]:
-        snaps = committed_batches(self.spark, os.path.join(self.path, "snapshots"))
-        if not snaps:
-            return -1, None
-        last = max(snaps)
-        return last, snaps[last]
+    def _snapshot(self, current: dict[int, int]) -> tuple[dict[int, int], str | None]:
+        """The newest snapshot whose batches have not changed since: what it covers, and its folder."""
+        snapshots = committed_batches(self.spark, os.path.join(self.path, "snapshots"))
+        for number in sorted(snapshots, reverse=True):
+            covers = {r.batch: r.size for r in self.spark.read.parquet(
+                committed(self.spark, os.path.join(self.path, "covers"), number)).collect()}
+            if covers.items() <= current.items():
+                return covers, snapshots[number]
+        return {}, None
+
+    def _state(self) -> tuple[dict[int, str], dict[int, int]]:
+        folders = committed_batches(self.spark, os.path.join(self.path, "deltas"))
+        return folders, {b: version(f) for b, f in folders.items()}
 
     def read(self) -> DataFrame:
-        """The table: the latest snapshot merged with the deltas of later batches."""
-        upto, snap = self._snapshot()
-        folders = [f for b, f in sorted(committed_batches(self.spark, os.path.join(self.path, "deltas")).items())
-                   if b > upto]
-        parts = []
-        if snap:
-            parts.append(self.spark.read.parquet(snap).select(*COLUMNS))
-        if folders:
-            parts.append(self.spark.read.parquet(*folders).select(*COLUMNS))
+        """The table: the newest valid snapshot merged with the deltas it does not cover."""
+        folders, sizes = self._state()
+        covers, snapshot = self._snapshot(sizes)
+        parts = [f for b, f in folders.items() if b not in covers] + ([snapshot] if snapshot else [])
         if not parts:
             return self.spark.createDataFrame([], SCHEMA)
-        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-        return (rows.groupBy("window_start", "window_end", "host_ip")
+        return (self.spark.read.schema(SCHEMA).parquet(*parts).groupBy("window_start", "window_end", "host_ip")
                 .agg(F.sum("host_conn_count").alias("host_conn_count"),
                      F.sum("host_bytes_sent_sum").alias("host_bytes_sent_sum"),
                      F.max("last_ingest_ts").alias("last_ingest_ts"))
                 .select(*COLUMNS))
 
     def compact(self) -> None:
-        """Fold all committed deltas into a new snapshot covering the latest batch."""
-        applied = self.applied()
-        upto, _ = self._snapshot()
-        if not applied or max(applied) <= upto:
+        """Fold all committed deltas into a new snapshot, with a list of the batches it covers."""
+        _, sizes = self._state()
+        if not sizes or self._snapshot(sizes)[0] == sizes:
             return
-        write_batch(self.read(), os.path.join(self.path, "snapshots"), max(applied))
+        number = max(committed_batches(self.spark, os.path.join(self.path, "snapshots")), default=-1) + 1
+        table = self.read()
+        write_batch(self.spark.createDataFrame(list(sizes.items()), "batch long, size long"), os.path.join(self.path, "covers"), number)
+        write_batch(table, os.path.join(self.path, "snapshots"), number)
 
 
 COLUMNS = ["window_start", "window_end", "host_ip", "host_conn_count", "host_bytes_sent_sum", "last_ingest_ts"]
@@ -123,9 +127,9 @@ def host_window_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     table = HostWindowTable(spark, job_dir(spark, "host_window_upsert", out_dir),
                             int(CAPTURE_ORIGIN.timestamp()) * 1_000_000)
     flows = load_flows(spark, data_dir)
-    batches = sorted(r["_batch"] for r in arrival_batches(flows).select("_batch").distinct().collect())
-    for batch in batches:
-        table.apply(batch, arrival_batch(flows, batch))
+    batches = arrival_batches(flows).where("_batch is not null").groupBy("_batch").count().collect()
+    for batch, size in sorted(batches):
+        table.apply(batch, arrival_batch(flows, batch), size)
     table.compact()
     return table.read()
 

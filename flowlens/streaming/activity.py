@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.functions import num
 from flowlens.io import job_dir
 from flowlens.plans.sqltext import ts_sql
-from flowlens.streaming.changelog import latest, run_update_query
+from flowlens.streaming.changelog import read_parts, run_merge_query
 from flowlens.streaming.source import read_stream
 
 # Grid origin of the site's capture day, 2024-03-05 06:00 UTC.
@@ -24,69 +25,94 @@ def _window(origin: datetime, size_s: int, step_s: int):
     return F.window("timestamp", f"{size_s} seconds", f"{step_s} seconds", f"{offset} seconds")
 
 
-def host_activity(flows: DataFrame, origin: datetime = CAPTURE_ORIGIN, size_s: int = 300, step_s: int = 150,
-                  lateness: str = "6 hours") -> DataFrame:
+@dataclass(frozen=True)
+class WindowTable:
+    """A window aggregate in two steps: ``first`` over the rows of a batch, ``merged`` over batches."""
+
+    keys: tuple[str, ...]
+    first: dict[str, Column]
+    merged: dict[str, Column]
+    size_s: int
+    step_s: int
+    origin: datetime = CAPTURE_ORIGIN
+
+    def parts(self, flows: DataFrame) -> DataFrame:
+        """One row per window and key; rows without a time or key belong to no window."""
+        rows = flows.dropna(subset=["timestamp", *self.keys]).withColumn("w", _window(self.origin, self.size_s, self.step_s))
+        return (rows.where(F.col("w.start") >= F.lit(self.origin))
+                .groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *self.keys)
+                .agg(*[value.alias(name) for name, value in self.first.items()]))
+
+    def merge(self, parts: DataFrame) -> DataFrame:
+        """The table that the parts of all batches make up."""
+        return parts.groupBy("window_start", "window_end", *self.keys).agg(
+            *[value.alias(name) for name, value in self.merged.items()])
+
+
+def host_activity(size_s: int = 300, step_s: int = 150) -> WindowTable:
     """Per source host and sliding window: flows, bytes sent and distinct destination ports.
 
-    Windows start at ``origin + k * step`` for ``k >= 0``. The watermark lets the state of
-    a window go once no row can arrive for it within ``lateness``; until then a late row
-    updates its window in place. Distinct ports are a set per group, which the port
-    space bounds.
+    Ports are kept as a set, which the port space bounds.
     """
-    win = _window(origin, size_s, step_s)
-    rows = (flows.where(F.col("timestamp").isNotNull() & F.col("src_ip").isNotNull())
-            .withWatermark("timestamp", lateness)
-            .withColumn("_ob", num("orig_bytes")))
-    agg = (rows.groupBy(win.alias("w"), F.col("src_ip").alias("host_ip"))
-           .agg(F.count(F.lit(1)).alias("host_conn_count"), F.sum("_ob").alias("host_bytes_sent_sum"),
-                F.collect_set("dst_port").alias("_ports")))
-    return (agg.where(F.col("w.start") >= F.lit(origin))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "host_ip",
-                    "host_conn_count", "host_bytes_sent_sum", F.size("_ports").cast("bigint").alias("host_unique_dst_ports")))
-
-
-def network_volume_late(flows: DataFrame, origin: datetime = CAPTURE_ORIGIN, size_s: int = 60,
-                        late_after_s: int = 600) -> DataFrame:
+    return WindowTable(
+        ("src_ip",), {"flows": F.count(F.lit(1)), "sent": F.sum(num("orig_bytes")), "ports": F.collect_set("dst_port")},
+        {"host_conn_count": F.sum("flows"), "host_bytes_sent_sum": F.sum("sent"),
+         "host_unique_dst_ports": F.size(F.array_distinct(F.flatten(F.collect_set("ports")))).cast("bigint")}, size_s, step_s)
+
+
+def network_volume_late(size_s: int = 60, late_after_s: int = 600) -> WindowTable:
     """Per tumbling window: on-time flow count and byte sums, and the count of late rows.
 
     A row is late when it was received (``ingest_ts``) more than ``late_after_s`` after its
-    window closed. Late rows are counted apart instead of being dropped. The state is one
-    row per window.
+    window closed. Late rows are counted apart instead of being dropped.
     """
-    win = _window(origin, size_s, size_s)
-    rows = flows.where(F.col("timestamp").isNotNull()).select(
-        win.alias("w"), "ingest_ts", num("orig_bytes").alias("_ob"), num("dst_bytes").alias("_db"))
-    late = F.col("ingest_ts") > F.col("w.end") + F.expr(f"INTERVAL {late_after_s} SECONDS")
-    on_time = ~F.coalesce(late, F.lit(False))
-    agg = rows.groupBy("w").agg(
-        F.count_if(on_time).alias("conn_count"),
-        F.sum(F.when(on_time, F.col("_ob")).otherwise(0.0)).alias("orig_bytes_sum"),
-        F.sum(F.when(on_time, F.col("_db")).otherwise(0.0)).alias("dst_bytes_sum"),
-        F.count_if(~on_time).alias("late_count"))
-    return (agg.where(F.col("w.start") >= F.lit(origin))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "conn_count", "orig_bytes_sum", "dst_bytes_sum", "late_count"))
-
-
-def _run(spark: SparkSession, agg: DataFrame, job: str, keys: list[str], out_dir: str | None) -> DataFrame:
-    base = job_dir(spark, job, out_dir)
-    table = os.path.join(base, "table")
-    run_update_query(agg, table, os.path.join(base, "checkpoint"))
-    return latest(spark, table, keys, agg.schema)
+    late = F.coalesce(F.col("ingest_ts") > F.col("w.end") + F.expr(f"INTERVAL {late_after_s} SECONDS"), F.lit(False))
+    names = ("conn_count", "orig_bytes_sum", "dst_bytes_sum", "late_count")
+    return WindowTable((), {
+        "conn_count": F.count_if(~late), "orig_bytes_sum": F.sum(F.when(~late, num("orig_bytes")).otherwise(0.0)),
+        "dst_bytes_sum": F.sum(F.when(~late, num("dst_bytes")).otherwise(0.0)), "late_count": F.count_if(late)},
+        {name: F.sum(name) for name in names}, size_s, size_s)
+
+
+def target_fan_in(size_s: int = 60, lg_k: int = 12) -> WindowTable:
+    """Per destination and tumbling window: flows and the estimated number of distinct sources.
+
+    The distinct count is an HLL sketch of a fixed size however many sources a flood brings.
+    """
+    return WindowTable(
+        ("dst_ip",), {"flows": F.count(F.lit(1)), "sources": F.hll_sketch_agg("src_ip", lg_k)},
+        {"target_incoming_count": F.sum("flows"), "approx_unique_sources": F.hll_sketch_estimate(F.hll_union_agg("sources"))},
+        size_s, size_s)
+
+
+def stream_windows(flows: DataFrame, table: WindowTable, base: str) -> DataFrame:
+    """Stream flows into the table kept below ``base``, resuming where it stopped; return the table."""
+    path = os.path.join(base, "table")
+    run_merge_query(flows, table.parts, path, os.path.join(base, "checkpoint"))
+    spark = flows.sparkSession
+    schema = table.parts(spark.createDataFrame([], flows.schema)).schema
+    return table.merge(read_parts(spark, path, schema))
 
 
 def streaming_host_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``flow_log`` into a host-activity table of 5-minute windows sliding by 150 s."""
-    agg = host_activity(read_stream(spark, data_dir, "flow_log", max_files_per_trigger))
-    return _run(spark, agg, "streaming_host_activity", ["window_start", "host_ip"], out_dir)
+    flows = read_stream(spark, data_dir, "flow_log", max_files_per_trigger)
+    return stream_windows(flows, host_activity(), job_dir(spark, "streaming_host_activity", out_dir)).withColumnRenamed("src_ip", "host_ip")
 
 
 def streaming_network_volume_late(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream ``flow_log`` into per-minute network volume, counting rows that arrive late."""
-    agg = network_volume_late(read_stream(spark, data_dir, "flow_log", max_files_per_trigger))
-    return _run(spark, agg, "streaming_network_volume_late", ["window_start"], out_dir)
+    flows = read_stream(spark, data_dir, "flow_log", max_files_per_trigger)
+    return stream_windows(flows, network_volume_late(), job_dir(spark, "streaming_network_volume_late", out_dir))
+
+
+def streaming_target_fan_in(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream ``flow_log`` into per-minute fan-in of every destination."""
+    flows = read_stream(spark, data_dir, "flow_log", max_files_per_trigger)
+    return stream_windows(flows, target_fan_in(), job_dir(spark, "streaming_target_fan_in", out_dir)).withColumnRenamed("dst_ip", "target_ip")
 
 
 _O_US = int(CAPTURE_ORIGIN.timestamp()) * 1_000_000
@@ -111,27 +137,3 @@ SELECT {ts_sql(f"{_O_US} + k * 60000000")} AS window_start, {ts_sql(f"{_O_US} +
   coalesce(sum(CASE WHEN late OR dst_bytes IS NULL OR isnan(dst_bytes) THEN 0.0 ELSE dst_bytes END), 0.0) AS dst_bytes_sum,
   count(*) FILTER (WHERE late) AS late_count
 FROM t GROUP BY k"""
-
-
-def target_fan_in(flows: DataFrame, origin: datetime = CAPTURE_ORIGIN, size_s: int = 60,
-                  lateness: str = "6 hours", lg_k: int = 12) -> DataFrame:
-    """Per destination and tumbling window: flows and the estimated number of distinct sources.
-
-    The distinct count is an HLL sketch, a fixed-size state per group however many
-    sources a flood brings; small counts stay exact.
-    """
-    win = _window(origin, size_s, size_s)
-    rows = (flows.where(F.col("timestamp").isNotNull() & F.col("dst_ip").isNotNull())
-            .withWatermark("timestamp", lateness))
-    agg = rows.groupBy(win.alias("w"), F.col("dst_ip").alias("target_ip")).agg(
-        F.count(F.lit(1)).alias("target_incoming_count"), F.hll_sketch_agg("src_ip", lg_k).alias("_sk"))
-    return (agg.where(F.col("w.start") >= F.lit(origin))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "target_ip",
-                    "target_incoming_count", F.hll_sketch_estimate("_sk").alias("approx_unique_sources")))
-
-
-def streaming_target_fan_in(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream ``flow_log`` into per-minute fan-in of every destination, updated in place."""
-    agg = target_fan_in(read_stream(spark, data_dir, "flow_log", max_files_per_trigger))
-    return _run(spark, agg, "streaming_target_fan_in", ["window_start", "target_ip"], out_dir)

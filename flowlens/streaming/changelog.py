@@ -1,53 +1,32 @@
-"""A sink for aggregates that change: an idempotent changelog read as latest row per key.
+"""Stream results kept as mergeable parts.
 
-A streaming aggregation in update mode emits, per micro-batch, the new value of every
-key that changed. Each batch is written once to its own folder (see ``flowlens.commits``);
-a batch that is replayed after a failure is skipped when it was already committed, so
-rows are never added twice. The table is the latest row of each key over all batches:
-windows are updated in place without rewriting earlier batches.
+Every micro-batch is reduced to one row per key whose values can be merged with those of any
+other batch: counts, sums, sets and sketches. It is written once to its own folder (see
+``flowlens.commits``), and a batch that is replayed after a failure is skipped. Reading merges
+the parts. No state is held between batches, so a row counts however late it arrives.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from collections.abc import Callable
 
-from flowlens.commits import committed_batches, write_batch
+from pyspark.sql import DataFrame, SparkSession
 
-EPOCH = "_batch"
+from flowlens.commits import committed, committed_batches, write_batch
 
 
-def batch_writer(path: str):
-    """A ``foreachBatch`` function that writes batch ``epoch_id`` once, tagged with its id."""
+def run_merge_query(rows: DataFrame, parts: Callable[[DataFrame], DataFrame], path: str, checkpoint: str) -> None:
+    """Reduce a stream's micro-batches with ``parts`` into the table at ``path`` until the input is drained."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        if epoch_id in committed_batches(spark, path):
-            return
-        write_batch(batch.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")), path, epoch_id)
+        if committed(batch.sparkSession, path, epoch_id) is None:
+            write_batch(parts(batch), path, epoch_id)
 
-    return write
+    (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def latest(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
-    """The newest row of each key across all committed batches."""
-    fields = [f.name for f in schema.fields if f.name not in keys]
-    full = StructType([*schema.fields, StructField(EPOCH, LongType())])
+def read_parts(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The parts of all committed batches."""
     folders = list(committed_batches(spark, path).values())
-    if not folders:
-        return spark.createDataFrame([], schema)
-    log = spark.read.schema(full).parquet(*folders)
-    newest = F.max_by(F.struct(*fields), F.col(EPOCH)).alias("_row")
-    values = {f: F.col(f"_row.{f}").alias(f) for f in fields}
-    return log.groupBy(*keys).agg(newest).select(*[values.get(f.name, F.col(f.name)) for f in schema.fields])
-
-
-def run_update_query(agg: DataFrame, table_path: str, checkpoint: str, trigger_once: bool = True):
-    """Run an update-mode aggregation into the changelog at ``table_path`` until the input is drained."""
-    writer = (agg.writeStream.outputMode("update").foreachBatch(batch_writer(table_path))
-              .option("checkpointLocation", checkpoint))
-    query = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
-    if trigger_once:
-        query.awaitTermination()
-    return query
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from frames import assert_same_rows
 from flowlens.io import read_table
 from flowlens.plans.upsert import HostWindowTable, arrival_batches
-from flowlens.streaming.activity import CAPTURE_ORIGIN, host_activity, network_volume_late, target_fan_in
+from flowlens.streaming.activity import CAPTURE_ORIGIN, host_activity, network_volume_late, stream_windows, target_fan_in
 from flowlens.streaming.archive import read_archive, start_archive, with_event_hour
-from flowlens.streaming.changelog import latest, run_update_query
 from flowlens.streaming.source import read_stream_path
 
 
@@ -49,25 +48,37 @@ def test_archive_survives_restart(spark, data_root, tmp_path):
     assert_same_rows(got, source.toPandas())
 
 
-def test_streaming_aggregates_match_batch(spark, data_root, tmp_path):
-    chunks = _delivery_files(data_root)
-    batch = read_table(spark, os.path.join(data_root, "sf0.001"), "flow_log")
-    schema = batch.schema
-    src = tmp_path / "incoming"
-    src.mkdir()
-    for i, chunk in enumerate(chunks):
-        _deliver(chunk, src, i)
-    for build, keys in [(host_activity, ["window_start", "host_ip"]), (network_volume_late, ["window_start"]),
-                        (target_fan_in, ["window_start", "target_ip"])]:
-        table, ck = str(tmp_path / build.__name__ / "t"), str(tmp_path / build.__name__ / "ck")
-        agg = build(read_stream_path(spark, str(src), schema, 1))
-        run_update_query(agg, table, ck)
-        run_update_query(build(read_stream_path(spark, str(src), schema, 1)), table, ck)
-        got = latest(spark, table, keys, agg.schema).toPandas()
-        expected = (build(batch).toPandas())
+def test_streams_count_late_rows_and_survive_a_restart(spark, data_root, tmp_path):
+    """The table with the most disorder, in stored order, one file per trigger, stopped half-way."""
+    whole = pq.read_table(os.path.join(data_root, "odd", "flow_log.parquet"))
+    flows = read_table(spark, os.path.join(data_root, "odd"), "flow_log")
+    step = -(-whole.num_rows // 4)
+    for build in (host_activity, network_volume_late, target_fan_in):
+        table, source = build(), tmp_path / build.__name__
+        source.mkdir()
+        for i in range(4):
+            _deliver(whole.slice(i * step, step), source, i)
+            if i % 2:
+                got = stream_windows(read_stream_path(spark, str(source), flows.schema, 1), table, str(tmp_path / f"{build.__name__}-out"))
+        got, expected = got.toPandas(), table.merge(table.parts(flows)).toPandas()
         assert_same_rows(got, expected[got.columns])
 
 
+def test_grown_and_late_batches_reach_a_compacted_table(spark, data_root, tmp_path):
+    flows = read_table(spark, os.path.join(data_root, "sf0.001"), "flow_log").where("flow_id is not null")
+    part = lambda k: flows.where(F.col("flow_id") % 3 == k)
+    origin = int(CAPTURE_ORIGIN.timestamp()) * 1_000_000
+    table = HostWindowTable(spark, str(tmp_path / "table"), origin)
+    assert table.apply(7, part(0).where("flow_id % 2 = 0")) and table.apply(9, part(1))
+    table.compact()
+    assert table.apply(8, part(2)) and table.apply(7, part(0)) and not table.apply(7, part(0))
+    whole = HostWindowTable(spark, str(tmp_path / "whole"), origin)
+    whole.apply(0, flows)
+    assert_same_rows(table.read().toPandas(), whole.read().toPandas())
+    table.compact()
+    assert_same_rows(table.read().toPandas(), whole.read().toPandas())
+
+
 def test_host_window_table_laws(spark, data_root, tmp_path):
     flows = arrival_batches(read_table(spark, os.path.join(data_root, "sf0.001"), "flow_log"))
     origin = int(CAPTURE_ORIGIN.timestamp()) * 1_000_000

@@ -37,14 +37,11 @@ CASES = [
     (upsert, "host_window_upsert"), (archive, "flow_stream_archive"),
     (activity, "streaming_host_activity"), (activity, "streaming_network_volume_late"),
 ]
-SLOW = {"host_window_upsert", "flow_stream_archive", "streaming_host_activity", "streaming_network_volume_late"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_matches_reference_sql(spark, data_root, folder, module, name):
-    if folder == "odd" and name in SLOW:
-        pytest.skip("checked on the regular tables")
     data_dir = os.path.join(data_root, folder)
     got = getattr(module, name)(spark, data_dir).toPandas()
     expected = duck(data_dir).sql(getattr(module, name.upper() + "_SQL")).df()
