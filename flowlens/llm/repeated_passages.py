@@ -9,7 +9,6 @@ several times in one batch is sent once, so no passage or phrase fills a bucket.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import partial
 
