@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.operators.grid import floor_div
+from flowlens.operators.grid import Grid, assign_windows, floor_div
 
 
 def with_previous(flows: DataFrame, keys: list[str], lookback_us: int, bucket_us: int,
@@ -54,6 +54,13 @@ def with_previous(flows: DataFrame, keys: list[str], lookback_us: int, bucket_us
     return out.drop("_bkt", "_p_in", "_p_carry")
 
 
+def windows_with_gaps(flows: DataFrame, grid: Grid, keys: list[str], bucket_us: int) -> DataFrame:
+    """Flow-window rows with ``_gap``, the time since the entity's previous flow in the same window."""
+    if grid.empty:
+        return assign_windows(flows, grid).withColumn("_gap", F.lit(None).cast("bigint"))
+    return assign_windows(with_previous(flows, keys, grid.max_size_us, bucket_us), grid).withColumn("_gap", gap_us())
+
+
 def gap_us(prev_col: str = "_prev", us_col: str = "_us", ws_col: str = "_ws"):
     """The gap to the predecessor in microseconds when both flows lie in the row's window."""
     return F.when(F.col(prev_col) >= F.col(ws_col), F.col(us_col) - F.col(prev_col))

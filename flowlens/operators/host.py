@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.operators.gaps import gap_us, with_previous
+from flowlens.operators.gaps import windows_with_gaps
 from flowlens.operators.grid import Grid, assign_windows
 from flowlens.operators.lens import (
     EPS,
@@ -133,13 +133,8 @@ def host_windows(flows: DataFrame, grid: Grid, families=None, label_col: str | N
         fams.append(label_family(label_col))
     keys = [*by, "src_ip"]
     prepared = prepare_flows(flows).where(F.col("src_ip").isNotNull())
-    gaps = any(f.gaps for f in fams)
-    if gaps and not grid.empty:
-        prepared = with_previous(prepared, keys, grid.max_size_us, HOST_BUCKET_US)
-    windowed = assign_windows(prepared, grid)
-    if gaps:
-        windowed = windowed.withColumn("_gap", gap_us() if not grid.empty else F.lit(None).cast("bigint"))
-    out = with_bounds(aggregate_lens(windowed, keys, fams), grid)
+    gapped = windows_with_gaps(prepared, grid, keys, HOST_BUCKET_US) if any(f.gaps for f in fams) else None
+    out = with_bounds(aggregate_lens(assign_windows(prepared, grid), keys, fams, gapped), grid)
     outputs = [o for f in fams if f.name != "label" for o in f.outputs]
     cols = ["window", "window_start", "window_end", *by, F.col("src_ip").alias("host_ip"), *outputs,
             F.lit("host").alias("analysis_type")]

@@ -178,9 +178,12 @@ def _top_source_fanout(windowed: DataFrame, group: list[str]) -> DataFrame:
     return sources.groupBy(*group).agg(F.min_by("_fan", order).alias("_top_src_fanout"))
 
 
-def aggregate_lens(windowed: DataFrame, keys: list[str], families: list[Family]) -> DataFrame:
+def aggregate_lens(windowed: DataFrame, keys: list[str], families: list[Family],
+                   gapped: DataFrame | None = None) -> DataFrame:
     """Aggregate flow-window rows into one row per group with the families' features.
 
+    ``gapped`` holds the same rows with ``_gap`` when a family needs it; only the main
+    aggregate reads it, so the search for gaps is planned once.
     Returns ``_scale``, ``k``, the keys and every family output.
     """
     group = [*GROUP, *keys]
@@ -193,7 +196,7 @@ def aggregate_lens(windowed: DataFrame, keys: list[str], families: list[Family])
             stats[st] = None
         if fam.special:
             specials.add(fam.special)
-    out = windowed.groupBy(*group).agg(*[c.alias(name) for name, c in main_aggs.items()])
+    out = (windowed if gapped is None else gapped).groupBy(*group).agg(*[c.alias(name) for name, c in main_aggs.items()])
 
     freq_columns = sorted({c for _, c in stats})
     if freq_columns:

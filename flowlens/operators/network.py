@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.operators.gaps import gap_us, with_previous
+from flowlens.operators.gaps import windows_with_gaps
 from flowlens.operators.grid import Grid, assign_windows, dense_grid
 from flowlens.operators.lens import EPS, Family, aggregate_lens, label_family, prepare_flows, ratio, select_families, usable
 
@@ -90,13 +90,8 @@ def network_windows(spark: SparkSession, flows: DataFrame, grid: Grid, families=
     if with_label:
         fams.append(label_family(label_col))
     prepared = prepare_flows(flows)
-    gaps = any(f.gaps for f in fams)
-    if gaps and not grid.empty:
-        prepared = with_previous(prepared, [], grid.max_size_us, NETWORK_BUCKET_US)
-    windowed = assign_windows(prepared, grid)
-    if gaps:
-        windowed = windowed.withColumn("_gap", gap_us() if not grid.empty else F.lit(None).cast("bigint"))
-    agg = aggregate_lens(windowed, [], fams)
+    gapped = windows_with_gaps(prepared, grid, [], NETWORK_BUCKET_US) if any(f.gaps for f in fams) else None
+    agg = aggregate_lens(assign_windows(prepared, grid), [], fams, gapped)
     if grid.empty:
         windows = (agg.select("_scale", "k").withColumn("window", F.lit(None).cast("string"))
                    .withColumn("window_start", F.lit(None).cast("timestamp"))

@@ -12,13 +12,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows, duck
-from flowlens.operators.forest import grow_forest
+from flowlens.operators.forest import fit_forest, forest_from_table, forest_table, score_rows
 from flowlens.operators.grid import data_grid, make_scales
 from flowlens.operators.host import host_windows
 from flowlens.operators.network import network_windows
 from flowlens.plans import approx, host, network, target
 from flowlens.plans.scoring import fit_thresholds, isolation_forest_host_scores
 from flowlens.plans.host import host_windows_table
+from flowlens.plans.network import network_windows_table
 
 START = datetime(2024, 3, 5, 6, 0, tzinfo=timezone.utc)
 FLOW_SCHEMA = ("flow_id bigint, timestamp timestamp, src_ip string, dst_ip string, src_port int, dst_port int, "
@@ -123,17 +124,33 @@ def test_approx_within_bounds(spark, data_root, folder):
                  [("approx_unique_sources", "target_unique_sources")])
 
 
-def test_forest_basics():
+def test_forest_basics(spark):
     rng = np.random.default_rng(1)
     inliers = rng.normal(size=(2000, 3))
-    forest = grow_forest(inliers, n_trees=50, sample_size=128)
+    rows = spark.createDataFrame([(i, *map(float, x)) for i, x in enumerate(inliers)], "id long, a double, b double, c double")
+    forest = fit_forest(rows, ["a", "b", "c"], n_trees=50)
+    assert forest.size[:, 0].sum() == 2000
     probe = np.vstack([inliers[:5], inliers[:5], [[8.0, 8.0, 8.0]]])
-    s = forest.scores(probe)
+    probes = spark.createDataFrame([(i, *map(float, x)) for i, x in enumerate(probe)], rows.schema)
+    s = score_rows(probes, forest_from_table(forest_table(spark, forest)), ["a", "b", "c"], ["id"]).toPandas().sort_values("id")
+    s = s["anomaly_score"].to_numpy()
     assert np.allclose(s[:5], s[5:10])
     assert s[10] > s[:10].max()
     assert ((s > 0) & (s <= 1)).all()
 
 
+def test_forest_of_one_row(spark):
+    row = spark.createDataFrame([(1, 2.0)], "id long, a double")
+    assert 0 <= score_rows(row, fit_forest(row, ["a"], n_trees=5), ["a"], ["id"]).first().anomaly_score <= 1
+
+
+def test_gaps_are_searched_once(spark, data_root):
+    sf = os.path.join(data_root, "sf0.001")
+    for table in (host_windows_table(spark, sf), network_windows_table(spark, sf)):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("AS _p_carry") == 1
+
+
 def _auc(y, s):
     import pandas as pd
 
