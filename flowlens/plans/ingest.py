@@ -10,6 +10,7 @@ from flowlens.functions.timestamps import CICIDS_PATTERN, NETFLOW_PATTERN
 from flowlens.io import job_dir, read_table
 from flowlens.sources.csv import cicids_to_canonical, netflow_to_canonical
 from flowlens.sources.formats import detect_format
+from flowlens.sources.landing import read_sensor_files
 from flowlens.sources.unified import unify_flows
 from flowlens.plans.sqltext import ts_sql
 from flowlens.sources.zeek import normalize_zeek_conn, parse_zeek_lines
@@ -81,6 +82,18 @@ def zeek_conn_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     return write_table(spark, flows, f"{base}/flows")
 
 
+def sensor_files_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A landing folder of raw Zeek logs, CIC-IDS and nfdump CSV files as one canonical flow table.
+
+    Each file's format is told from its column names. Log lines that do not parse are written
+    to a quarantine table beside the flows.
+    """
+    flows, quarantine = read_sensor_files(spark, data_dir)
+    base = job_dir(spark, "sensor_files_ingest", out_dir)
+    quarantine.write.mode("errorifexists").parquet(f"{base}/quarantine")
+    return write_table(spark, flows, f"{base}/flows")
+
+
 # Reference SQL (DuckDB).
 ZEEK_CONN_NORMALIZE_SQL = f"""SELECT uid, {ts_sql('CAST(ts * 1000000 AS BIGINT)')} AS "timestamp",
   id_orig_h AS src_ip, id_resp_h AS dst_ip, id_orig_p AS src_port, id_resp_p AS dst_port, proto AS protocol,

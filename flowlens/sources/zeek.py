@@ -50,7 +50,7 @@ def normalize_zeek_conn(records: DataFrame) -> DataFrame:
     return flows.select(*keep, *[c for c in CANONICAL_ORDER if c in flows.columns], *tail)
 
 
-def read_zeek_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_zeek_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Raw Zeek log files as ``log_file``, ``line_no`` (1-based) and ``line``.
 
     Line numbers come from each file split's start offset and the reading order inside
