@@ -45,11 +45,11 @@ def version(folder: str) -> int:
     return int(folder.rstrip("/").rsplit("attempt=", 1)[1].split("-")[0])
 
 
-def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
-    """Batch id -> folder of its newest committed attempt."""
+def committed_batches(spark: SparkSession, root: str, after: int = -1) -> dict[int, str]:
+    """Batch id -> folder of its newest committed attempt, for batches above ``after``."""
     names = (c.rstrip("/").rsplit("/", 1)[-1] for c in _children(spark, root))
     batches = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{BATCH}="))
-    found = {b: committed(spark, root, b) for b in batches}
+    found = {b: committed(spark, root, b) for b in batches if b > after}
     return {b: folder for b, folder in found.items() if folder}
 
 

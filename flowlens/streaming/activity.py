@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowlens.functions import num
 from flowlens.io import job_dir
 from flowlens.plans.sqltext import ts_sql
-from flowlens.streaming.changelog import read_parts, run_merge_query
+from flowlens.streaming.changelog import COMPACT_EVERY, read_parts, run_merge_query
 from flowlens.streaming.source import read_stream
 
 # Grid origin of the site's capture day, 2024-03-05 06:00 UTC.
@@ -27,11 +27,13 @@ def _window(origin: datetime, size_s: int, step_s: int):
 
 @dataclass(frozen=True)
 class WindowTable:
-    """A window aggregate in two steps: ``first`` over the rows of a batch, ``merged`` over batches."""
+    """A window aggregate in three steps: ``first`` over the rows of a batch gives its parts,
+    ``folded`` merges parts of several batches, and ``results`` are read off them."""
 
     keys: tuple[str, ...]
     first: dict[str, Column]
-    merged: dict[str, Column]
+    folded: dict[str, Column]
+    results: dict[str, Column]
     size_s: int
     step_s: int
     origin: datetime = CAPTURE_ORIGIN
@@ -43,10 +45,15 @@ class WindowTable:
                 .groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *self.keys)
                 .agg(*[value.alias(name) for name, value in self.first.items()]))
 
+    def fold(self, parts: DataFrame) -> DataFrame:
+        """The parts of several batches as those of one."""
+        return parts.groupBy("window_start", "window_end", *self.keys).agg(
+            *[value.alias(name) for name, value in self.folded.items()])
+
     def merge(self, parts: DataFrame) -> DataFrame:
         """The table that the parts of all batches make up."""
-        return parts.groupBy("window_start", "window_end", *self.keys).agg(
-            *[value.alias(name) for name, value in self.merged.items()])
+        return self.fold(parts).select("window_start", "window_end", *self.keys,
+                                       *[value.alias(name) for name, value in self.results.items()])
 
 
 def host_activity(size_s: int = 300, step_s: int = 150) -> WindowTable:
@@ -56,8 +63,9 @@ def host_activity(size_s: int = 300, step_s: int = 150) -> WindowTable:
     """
     return WindowTable(
         ("src_ip",), {"flows": F.count(F.lit(1)), "sent": F.sum(num("orig_bytes")), "ports": F.collect_set("dst_port")},
-        {"host_conn_count": F.sum("flows"), "host_bytes_sent_sum": F.sum("sent"),
-         "host_unique_dst_ports": F.size(F.array_distinct(F.flatten(F.collect_set("ports")))).cast("bigint")}, size_s, step_s)
+        {"flows": F.sum("flows"), "sent": F.sum("sent"), "ports": F.array_distinct(F.flatten(F.collect_set("ports")))},
+        {"host_conn_count": F.col("flows"), "host_bytes_sent_sum": F.col("sent"),
+         "host_unique_dst_ports": F.size("ports").cast("bigint")}, size_s, step_s)
 
 
 def network_volume_late(size_s: int = 60, late_after_s: int = 600) -> WindowTable:
@@ -71,7 +79,7 @@ def network_volume_late(size_s: int = 60, late_after_s: int = 600) -> WindowTabl
     return WindowTable((), {
         "conn_count": F.count_if(~late), "orig_bytes_sum": F.sum(F.when(~late, num("orig_bytes")).otherwise(0.0)),
         "dst_bytes_sum": F.sum(F.when(~late, num("dst_bytes")).otherwise(0.0)), "late_count": F.count_if(late)},
-        {name: F.sum(name) for name in names}, size_s, size_s)
+        {name: F.sum(name) for name in names}, {name: F.col(name) for name in names}, size_s, size_s)
 
 
 def target_fan_in(size_s: int = 60, lg_k: int = 12) -> WindowTable:
@@ -81,14 +89,15 @@ def target_fan_in(size_s: int = 60, lg_k: int = 12) -> WindowTable:
     """
     return WindowTable(
         ("dst_ip",), {"flows": F.count(F.lit(1)), "sources": F.hll_sketch_agg("src_ip", lg_k)},
-        {"target_incoming_count": F.sum("flows"), "approx_unique_sources": F.hll_sketch_estimate(F.hll_union_agg("sources"))},
+        {"flows": F.sum("flows"), "sources": F.hll_union_agg("sources")},
+        {"target_incoming_count": F.col("flows"), "approx_unique_sources": F.hll_sketch_estimate("sources")},
         size_s, size_s)
 
 
-def stream_windows(flows: DataFrame, table: WindowTable, base: str) -> DataFrame:
+def stream_windows(flows: DataFrame, table: WindowTable, base: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Stream flows into the table kept below ``base``, resuming where it stopped; return the table."""
     path = os.path.join(base, "table")
-    run_merge_query(flows, table.parts, path, os.path.join(base, "checkpoint"))
+    run_merge_query(flows, table.parts, table.fold, path, os.path.join(base, "checkpoint"), compact_every)
     spark = flows.sparkSession
     schema = table.parts(spark.createDataFrame([], flows.schema)).schema
     return table.merge(read_parts(spark, path, schema))

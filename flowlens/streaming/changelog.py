@@ -4,6 +4,8 @@ Every micro-batch is reduced to one row per key whose values can be merged with
 other batch: counts, sums, sets and sketches. It is written once to its own folder (see
 ``flowlens.commits``), and a batch that is replayed after a failure is skipped. Reading merges
 the parts. No state is held between batches, so a row counts however late it arrives.
+Every ``COMPACT_EVERY`` batches the parts are folded into a snapshot, so that reading stays
+cheap while a stream runs on.
 """
 
 from __future__ import annotations
@@ -15,18 +17,41 @@ from pyspark.sql import DataFrame, SparkSession
 from flowlens.commits import committed, committed_batches, write_batch
 
 
-def run_merge_query(rows: DataFrame, parts: Callable[[DataFrame], DataFrame], path: str, checkpoint: str) -> None:
-    """Reduce a stream's micro-batches with ``parts`` into the table at ``path`` until the input is drained."""
+COMPACT_EVERY = 50
+
+
+def run_merge_query(rows: DataFrame, parts: Callable[[DataFrame], DataFrame], fold: Callable[[DataFrame], DataFrame],
+                    path: str, checkpoint: str, compact_every: int = COMPACT_EVERY) -> None:
+    """Reduce a stream's micro-batches with ``parts`` into the table at ``path`` until the input is drained.
+
+    ``fold`` merges parts of several batches into parts.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        if committed(batch.sparkSession, path, epoch_id) is None:
-            write_batch(parts(batch), path, epoch_id)
+        spark, reduced = batch.sparkSession, parts(batch)
+        if committed(spark, _batches(path), epoch_id) is None:
+            write_batch(reduced, _batches(path), epoch_id)
+        if (epoch_id + 1) % compact_every == 0 and committed(spark, _snapshots(path), epoch_id) is None:
+            write_batch(fold(read_parts(spark, path, reduced.schema)), _snapshots(path), epoch_id)
 
     (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
 
 
+def _batches(path: str) -> str:
+    return f"{path}/batches"
+
+
+def _snapshots(path: str) -> str:
+    return f"{path}/snapshots"
+
+
 def read_parts(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The parts of all committed batches."""
-    folders = list(committed_batches(spark, path).values())
+    """The newest snapshot and the parts of the batches after it.
+
+    Batches are committed in order, so a snapshot named by a batch covers all up to it.
+    """
+    snapshots = committed_batches(spark, _snapshots(path))
+    newest = max(snapshots, default=-1)
+    folders = list(committed_batches(spark, _batches(path), newest).values()) + ([snapshots[newest]] if snapshots else [])
     return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -59,7 +59,8 @@ def test_streams_count_late_rows_and_survive_a_restart(spark, data_root, tmp_pat
         for i in range(4):
             _deliver(whole.slice(i * step, step), source, i)
             if i % 2:
-                got = stream_windows(read_stream_path(spark, str(source), flows.schema, 1), table, str(tmp_path / f"{build.__name__}-out"))
+                got = stream_windows(read_stream_path(spark, str(source), flows.schema, 1), table, str(tmp_path / f"{build.__name__}-out"), compact_every=3)
+        assert len(os.listdir(tmp_path / f"{build.__name__}-out" / "table" / "snapshots")) == 1
         got, expected = got.toPandas(), table.merge(table.parts(flows)).toPandas()
         assert_same_rows(got, expected[got.columns])
 
