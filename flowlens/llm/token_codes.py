@@ -117,7 +117,7 @@ class WordTokenizer:
 
     def _encode_pieces(self, pieces: list[str]) -> None:
         """Learn the ids of runs of letters, many in one call, and of other pieces one by one."""
-        letters = [p for p in pieces if p.isalpha()]
+        letters = [p for p in pieces if p.lower().isalpha()]
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
         cuts = (4 * np.append(0, np.flatnonzero(self.ends[ids]) + 1)).tolist()
         if len(cuts) == len(letters) + 1:
@@ -141,7 +141,7 @@ class WordTokenizer:
                 whole = word.decode("utf-8", "replace")
                 stem = whole.rstrip(string.punctuation)
                 tail = whole[len(stem) :]
-                if not stem.isalpha():
+                if not stem.lower().isalpha():  # lower case may add a mark, which joins the punctuation after it
                     stem, tail = whole, ""
                 parts.append((word, stem.lower() if stem.isascii() and stem.isalpha() else stem, tail))
             missing = {p for _, *pair in parts for p in pair if p}.difference(self.pieces)

@@ -103,7 +103,7 @@ def test_token_table_round_trip(spark, docs, tmp_path):
 
 
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
-@pytest.mark.parametrize("text", ["it's I'M x's.", "ΑΣ. Σ, ß", "áb. é ½x", "__ a'b' ''s", "中文。 x y", "<|endoftext|> 12,3. $5%"])
+@pytest.mark.parametrize("text", ["it's I'M x's.", "ΑΣ. Σ, ß", "áb. é ½x", "__ a'b' ''s", "中文。 x y", "<|endoftext|> 12,3. $5%", "İ. xİ#"])
 def test_word_by_word_ids_equal_whole_text_ids(text):
     tokenizer = token_codes.word_tokenizer(TOKENIZER)
     assert np.frombuffer(tokenizer([text.encode()])[0], "<u4").tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
