@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.storage import small_side, stored, table, with_id
 
-#: Words of a text: numbers with their decimals, and runs of letters and digits.
-WORD = r"\d+(?:[.,:/]\d+)*(?![\p{L}\p{N}])|[\p{L}\p{N}]+"
+#: Words of a text: numbers with their decimals, and runs of letters and digits. Possessive runs need no stack on long texts.
+WORD = r"\d++(?:[.,:/]\d++(?![\p{L}\p{N}]))*+(?![\p{L}\p{N}])|[\p{L}\p{N}]++"
 NAMES = (
     "Adam", "Alex", "Alice", "Amy", "Anna", "Ben", "Bob", "Carlos", "Carol", "Charlie", "Clara", "Daniel", "David", "Diana",
     "Dave", "Emily", "Emma", "Eric", "Eva", "Frank", "George", "Hannah", "Helen", "Henry", "Jack", "James", "Jane", "Jim", "John",

@@ -44,7 +44,8 @@ SHAPE = {
     "card": r"^(?:[0-9]{16}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})$", "phone": r"^\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]",
 }
 LABELERS = ("rule", "gazetteer", "context", "shape")
-BEFORE = 30
+#: Characters before a span that give its context, and matches that are placed together.
+BEFORE, BLOCK = 30, 256
 
 
 def _digits(value: Column) -> Column:
@@ -59,19 +60,38 @@ def _rule(kind: str, value: Column) -> Column:
             "card": size.between(16, 19) & F.call_function("luhn_check", _digits(value)), "phone": size.between(8, 15)}[kind]
 
 
+MATCHES = "array<struct<start:int,value:string,before:string>>"
+
+
 def _matches(text: Column, pattern: str) -> Column:
-    """(start, value) of all matches; starts are summed up from what lies between the matches."""
+    """All matches: (start, value, before), the last being the `BEFORE` characters that precede the match.
+
+    Starts are summed up from what lies between the matches, block by block, so that a text
+    with very many matches takes no more time for each.
+    """
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.arrays_zip(F.slice(F.split(text, pattern, -1), 1, F.size(values)).alias("gap"), values.alias("value"))
-    starts = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), lambda sofar, p: F.struct(
-        (sofar["at"] + F.length(p["gap"]) + F.length(p["value"])).alias("at"),
-        F.concat(sofar["starts"], F.array(sofar["at"] + F.length(p["gap"]))).alias("starts")), lambda end: end["starts"])
-    return F.when(text.rlike(pattern), F.arrays_zip(starts.alias("start"), values.alias("value")))
+    none, last = F.array().cast(MATCHES), lambda *parts: F.right(F.concat(*parts), F.lit(BEFORE))
+    state = lambda at, before, found: F.struct(at.alias("at"), before.alias("before"), found.alias("found"))
+
+    def add(sofar: Column, piece: Column) -> Column:
+        start, before = sofar["at"] + F.length(piece["gap"]), last(sofar["before"], piece["gap"])
+        match = F.struct(start.alias("start"), piece["value"].alias("value"), before.alias("before"))
+        return state(start + F.length(piece["value"]), last(before, piece["value"]), F.concat(sofar["found"], F.array(match)))
+
+    def add_block(sofar: Column, block: Column) -> Column:
+        inner = F.aggregate(block, state(sofar["at"], sofar["before"], none), add)
+        return F.get(F.transform(F.array(inner), lambda x: state(x["at"], x["before"], F.concat(sofar["found"], F.array(x["found"])))), F.lit(0))
+
+    blocks = F.get(F.transform(F.array(pieces), lambda whole: F.transform(
+        F.sequence(F.lit(1), F.size(whole), F.lit(BLOCK)), lambda i: F.slice(whole, i, F.lit(BLOCK)))), F.lit(0))
+    found = F.aggregate(blocks, state(F.lit(0), F.lit(""), F.array().cast(f"array<{MATCHES}>")), add_block, lambda end: F.flatten(end["found"]))
+    return F.when(text.rlike(pattern), found)
 
 
-def _votes(kind: str, text: Column, start: Column, value: Column) -> list[Column]:
+def _votes(kind: str, before: Column, value: Column) -> list[Column]:
     """1, 0 or, to abstain, -1 from each labeler."""
-    before = F.lower(F.substring(text, F.greatest(start - BEFORE, F.lit(0)) + 1, F.least(start, F.lit(BEFORE))))
+    before = F.lower(before)
     context = F.when(before.rlike(CONTEXT[kind]), 1).when(before.rlike(OTHER_CONTEXT), 0).otherwise(-1)
     plain = _digits(value) if kind == "card" else value
     return [_rule(kind, value).cast("int"), plain.rlike(GAZETTEER[kind]).cast("int"), context, value.rlike(SHAPE[kind]).cast("int")]
@@ -81,9 +101,9 @@ def propose_spans(docs: DataFrame) -> DataFrame:
     """Rows with `spans`: kind (its number), start, end, value and votes of every match, by kind and start."""
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", text.alias("text")).select("*", *(_matches(F.col("text"), PATTERNS[k]).alias(k) for k in KINDS))
-    describe = lambda i, kind: F.transform(F.coalesce(kind, F.array().cast("array<struct<start:int,value:string>>")), lambda m: F.struct(
+    describe = lambda i, kind: F.transform(F.coalesce(kind, F.array().cast(MATCHES)), lambda m: F.struct(
         F.lit(i).alias("kind"), m["start"].alias("start"), (m["start"] + F.length(m["value"])).alias("end"), m["value"].alias("value"),
-        *(v.alias(name) for name, v in zip(LABELERS, _votes(kind, F.col("text"), m["start"], m["value"])))))
+        *(v.alias(name) for name, v in zip(LABELERS, _votes(kind, m["before"], m["value"])))))
     return found.select("doc_id", F.concat(*(describe(i, k) for i, k in enumerate(KINDS))).alias("spans"))
 
 
