@@ -11,9 +11,11 @@ The lexicon and the two numbers of the probability are learned from labelled doc
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -72,7 +74,10 @@ class Lexicon:
         hits, harmless = [], []
         for last, (_, size, weight) in matcher.iter(folded):
             (harmless if weight is None else hits).append((last - size + 1, last, weight))
-        total = sum(w for a, b, w in hits if not any(x <= a and b <= y for x, y, _ in harmless))
+        harmless.sort(key=lambda h: h[0])
+        starts, reach = [a for a, _, _ in harmless], list(accumulate((b for _, b, _ in harmless), max))
+        covered = lambda a, b: (i := bisect_right(starts, a)) > 0 and reach[i - 1] >= b
+        total = sum(w for a, b, w in hits if not covered(a, b))
         return total / math.log(16 + len(text))
 
     def score(self, text: Column) -> Column:

@@ -12,7 +12,7 @@ import hashlib
 import html
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,17 +24,25 @@ from flowlens.llm.words import slices
 HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|$)", re.S | re.I)
 BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
-TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
-LANGUAGE = re.compile(r"<html[^>]*\slang\s*=\s*[\"']?([\w-]+)", re.I)
-CHARSET = re.compile(r"<meta[^>]*charset\s*=\s*[\"']?([\w-]+)", re.I)
-LINK = re.compile(r"<a\s[^>]*?href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+TITLE = re.compile(r"<title[^>]*>(.*?)(?:</title|$)", re.S | re.I)
+HTML, META, ANCHOR = (re.compile(rf"<{name}\s[^>]*>", re.I) for name in ("html", "meta", "a"))
+LANGUAGE = re.compile(r"\slang\s*=\s*[\"']?([\w-]+)", re.I)
+CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w-]+)", re.I)
+LINK = re.compile(r"[\s\"']href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 RECORDS = ("page_id long, record_type string, record_id string, refers_to string, target_uri string, payload_digest string, "
            "block_digest string, header string, block string")
 
 
+def _tags_end(page: str) -> int:
+    """Where the last tag can end; beyond it, a search for tags would scan to the end from every `<`."""
+    return page.rfind(">") + 1
+
+
 def page_text(page: str) -> str:
     """Visible text of an HTML page: one line for each block, single spaces, entities resolved."""
-    text = html.unescape(TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page))))
+    page = HIDDEN.sub(" ", page)
+    end = _tags_end(page)
+    text = html.unescape(TAG.sub("", BREAK.sub("\n", page[:end])) + page[end:])
     return "\n".join(line for line in (" ".join(x.split()) for x in text.split("\n")) if line)
 
 
@@ -42,10 +50,18 @@ def _one_line(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
+def _first(pattern: re.Pattern, tags: Iterable[re.Match]) -> re.Match | None:
+    return next((m for tag in tags if (m := pattern.search(tag[0]))), None)
+
+
 def page_metadata(page: str) -> str:
     """`name: value` lines of an HTML page: title, language, character set and links in order."""
-    fields = [(name, m[1]) for name, m in (("title", TITLE.search(page)), ("language", LANGUAGE.search(page)), ("charset", CHARSET.search(page))) if m]
-    fields += [("outlink", next(x for x in link if x)) for link in LINK.findall(HIDDEN.sub(" ", page)) if any(link)]
+    end, shown = _tags_end(page), HIDDEN.sub(" ", page)
+    found = {"title": TITLE.search(page, 0, end), "language": _first(LANGUAGE, HTML.finditer(page, 0, end)),
+             "charset": _first(CHARSET, META.finditer(page, 0, end))}
+    fields = [(name, m[1]) for name, m in found.items() if m]
+    links = (LINK.search(tag[0]) for tag in ANCHOR.finditer(shown, 0, _tags_end(shown)))
+    fields += [("outlink", next(x for x in link.groups() if x)) for link in links if link and any(link.groups())]
     return "".join(f"{name}: {_one_line(value)}\r\n" for name, value in fields)
 
 

@@ -191,6 +191,19 @@ def test_archive_records_link_to_their_response(spark):
         assert r.block_digest == web_archive.digest(r.block.encode())
 
 
+def test_long_texts_full_of_matches(spark):
+    # Made-up runs that would overflow a stack, or take quadratic time, in careless patterns.
+    texts = ["1." * 100_000, "1," * 100_000 + "a", "a@" + "b." * 50_000, "7" * 100_000, "+1(" * 50_000, "mail a@b.example " * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "one two three four five six")], "item_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    assert [len([s for s in found[i] if s.rule == 1]) for i in range(6)] == [25_000, 0, 1, 0, 0, 3000]
+    assert [s.start for s in found[5]] == [17 * i + 5 for i in range(3000)]
+    assert decontamination.find_contamination(docs, items).count() == 0
+    for part in ("<a ", "<title>", "<meta ", "<!--", "<a href=x>"):
+        assert web_archive.page_text(part * 50_000) is not None and web_archive.page_metadata(part * 50_000) is not None
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
