@@ -2,13 +2,13 @@
 
 Numbers, first names and units become typed placeholders, in texts and benchmark items
 alike. Windows of five such words are hash-joined. A document that holds enough of an item's
-windows contains the item, if its placeholders are filled consistently: what stands for one
-value of the item must be the same everywhere.
+windows contains the item, if the placeholders of one occurrence are filled consistently: what
+stands for one value of the item must be the same throughout it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowlens.llm.storage import small_side, stored, table, with_id
@@ -27,6 +27,8 @@ UNITS = (
     "minutes", "hour", "hours", "day", "days", "week", "weeks", "month", "months", "year", "years", "dollar", "dollars", "euro",
     "euros", "cent", "cents", "percent")
 NUMBER, NAME, UNIT = "0#", "0@", "0%"
+#: Columns that tell documents apart.
+DOCUMENT = ["id"]
 
 
 def words(text: Column) -> Column:
@@ -40,22 +42,50 @@ def template(found: Column) -> Column:
         w.isin(*UNITS), UNIT).otherwise(F.lower(w)))
 
 
+def _open(word: Column) -> Column:
+    return word.isin(NUMBER, NAME, UNIT)
+
+
+def _read(rows: DataFrame) -> DataFrame:
+    """Adds the words in lower case and their template."""
+    return rows.withColumn("lower", F.transform("found", F.lower)).withColumn("listed", template(F.col("found")))
+
+
 def _windows(found: Column, size: int) -> Column:
     """Hashes of all windows of `size` words; none for a shorter text."""
     return F.when(F.size(found) >= size, F.transform(
-        F.sequence(F.lit(1), F.size(found) - size + 1), lambda i: F.xxhash64(F.slice(found, i, size))))
+        F.sequence(F.lit(1), F.size(found) - size + 1), lambda i: F.xxhash64(F.slice(found, i, size)))).otherwise(F.array().cast("array<long>"))
+
 
+def _consistent(pairs: DataFrame, docs: DataFrame, windows: DataFrame, window: int, similarity: float) -> DataFrame:
+    """Pairs with an occurrence whose placeholders are filled consistently, with the number of values that changed.
 
-def _consistent(pairs: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Pairs whose placeholders are filled consistently, with the number of values that changed."""
-    rows = pairs.join(docs.select("id", words(F.col("text")).alias("found")), "id").join(items, "item_id")
-    slots = F.filter(F.transform(F.sequence(F.lit(0), F.size("asked") - 1), lambda i: F.struct(
-        F.get("asked", i).alias("asked"), F.get("found", F.col("offset") + i).alias("found"), F.get("pattern", i).alias("kind"))),
-        lambda s: s["kind"].isin(NUMBER, NAME, UNIT) & s["found"].isNotNull())
-    rows = rows.withColumn("slots", F.array_distinct(slots)).withColumn(
-        "values", F.size(F.array_distinct(F.transform("slots", lambda s: F.struct(s["asked"], s["kind"])))))
-    return rows.where(F.size("slots") == F.col("values")).select(
-        "id", "item_id", "similarity", F.size(F.filter("slots", lambda s: s["asked"] != s["found"])).alias("n_changed"))
+    Each placeholder is read where a matching window covers it, so words added or left out
+    in between do no harm. Windows belong to one occurrence if they place the item's start
+    within the same stretch of the text, shorter than the item; stretches overlap by half. All
+    windows of a document are judged together as well, for copies with long insertions.
+    """
+    texts = _read(docs.join(pairs.select(*DOCUMENT).distinct(), DOCUMENT, "left_semi").select(*DOCUMENT, words(F.col("text")).alias("found")))
+    part = lambda name, i: F.slice(name, i, window)
+    places = texts.where(F.size("found") >= window).select(*DOCUMENT, F.explode(F.transform(
+        F.sequence(F.lit(1), F.size("found") - window + 1), lambda i: F.struct(
+            (i - 1).alias("at"), part("lower", i).alias("found"),
+            F.array(F.xxhash64(part("listed", i))).alias("hashes")))).alias("w"))
+    matches = places.select(*DOCUMENT, "w.at", "w.found", F.explode("w.hashes").alias("hash")).join(small_side(windows), "hash").join(
+        pairs.select(*DOCUMENT, "item", "item_id", "size"), [*DOCUMENT, "item"]).withColumn("start", F.col("at") - F.col("place"))
+    stretch = F.floor(F.col("start") / F.greatest(F.lit(1), F.floor(0.4 * F.col("n_words"))))
+    occurrence = [*DOCUMENT, "item", "item_id", "size", "stretch"]
+    matches = matches.withColumn("stretch", F.explode(F.array(F.lit(None).cast("long"), stretch, stretch - 1))).withColumn(
+        "support", F.sum(F.col("plain").cast("int")).over(Window.partitionBy(*occurrence, "start")))
+    slots = F.filter(F.arrays_zip("kinds", "asked", "found"), lambda s: _open(s["kinds"]))
+    best = matches.where("support > 0").groupBy(*occurrence, "place").agg(F.max_by(
+        F.struct("hash", "plain", slots.alias("slots")), F.struct("support", -F.col("at"))).alias("w"))
+    judged = best.groupBy(*occurrence).agg(F.count_distinct(F.when(F.col("w.plain"), F.col("w.hash"))).alias("held"),
+                                           F.array_distinct(F.flatten(F.collect_list("w.slots"))).alias("slots"))
+    values = F.array_distinct(F.transform("slots", lambda s: F.struct(s["kinds"], s["asked"])))
+    return judged.where((F.col("held") >= similarity * F.col("size")) & (F.size("slots") == F.size(values))).select(
+        *DOCUMENT, "item_id", (F.col("held") / F.col("size")).alias("similarity"),
+        F.size(F.filter("slots", lambda s: s["asked"] != s["found"])).alias("n_changed"))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -68,25 +98,27 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 5, s
     are ignored.
     """
     docs = with_id(docs.where("doc_id is not null"))
-    items = stored(benchmark.where("item_id is not null").select("item_id", words(F.coalesce("text", F.lit(""))).alias("asked")).distinct().withColumn(
-        "pattern", template(F.col("asked"))), "items")
-    plain = F.size(F.filter(F.slice("pattern", F.col("place") + 1, window), lambda w: ~w.isin(NUMBER, NAME, UNIT))) >= 3
-    wanted = stored(items.select("item_id", "pattern", F.posexplode(_windows(F.col("pattern"), window)).alias("place", "hash")).where(
-        plain).select("hash", "item_id", "place"), "windows")
-    sizes = wanted.groupBy("item_id").agg(F.count_distinct("hash").alias("size"))
-
-    found = docs.select("id", template(words(F.col("text"))).alias("pattern")).select(
-        "id", F.posexplode(_windows(F.col("pattern"), window)).alias("at", "hash"))
-    held = found.join(small_side(wanted), "hash").groupBy("id", "item_id", "hash").agg(F.min(F.col("at") - F.col("place")).alias("offset"))
-    pairs = stored(held.groupBy("id", "item_id").agg(F.count("*").alias("held"), F.mode("offset").alias("offset")).join(sizes, "item_id").where(
-        F.col("held") >= similarity * F.col("size")).select("id", "item_id", "offset", (F.col("held") / F.col("size")).alias("similarity")), "pairs")
-
-    slotted = items.where(F.exists("pattern", lambda w: w.isin(NUMBER, NAME, UNIT)))
-    fixed = pairs.join(slotted.select("item_id").distinct(), "item_id", "left_anti").select("id", "item_id", "similarity", F.lit(0).alias("n_changed"))
-    open_pairs = pairs.join(slotted, "item_id", "left_semi")
-    if not open_pairs.isEmpty():
-        fixed = fixed.union(_consistent(open_pairs, docs, slotted))
-    return fixed.groupBy(F.col("id").alias("doc_id"), "item_id").agg(F.max("similarity").alias("similarity"), F.min("n_changed").alias("n_changed"))
+    asked = _read(benchmark.where("item_id is not null").select("item_id", words(F.coalesce("text", F.lit(""))).alias("found")).distinct())
+    items = stored(asked.select("item_id", "lower", F.col("listed").alias("pattern")).withColumn(
+        "item", F.xxhash64("item_id", "lower", "pattern")), "items")
+    part = lambda name: F.slice(name, F.col("place") + 1, window)
+    windows = stored(items.select("item", "lower", "pattern", F.posexplode(_windows(F.col("pattern"), window)).alias("place", "hash")).select(
+        "item", "place", "hash", F.size("lower").alias("n_words"), part("lower").alias("asked"), part("pattern").alias("kinds"),
+        (F.size(F.filter(part("pattern"), lambda w: ~_open(w))) >= 3).alias("plain")), "windows")
+    wanted = windows.where("plain").select("hash", "item").distinct()
+    sizes = wanted.groupBy("item").agg(F.count("*").alias("size")).join(
+        items.select("item", "item_id", F.exists("pattern", _open).alias("open")), "item")
+
+    found = _read(docs.select(*DOCUMENT, words(F.col("text")).alias("found"))).select(
+        *DOCUMENT, F.explode(F.array_distinct(_windows(F.col("listed"), window))).alias("hash"))
+    held = found.join(small_side(wanted), "hash").groupBy(*DOCUMENT, "item").agg(F.count_distinct("hash").alias("held"))
+    pairs = stored(held.join(sizes, "item").where(F.col("held") >= similarity * F.col("size")), "pairs")
+
+    result = pairs.where("not open").select(*DOCUMENT, "item_id", (F.col("held") / F.col("size")).alias("similarity"), F.lit(0).alias("n_changed"))
+    unsure = pairs.where("open").join(result, [*DOCUMENT, "item_id"], "left_anti")
+    if not unsure.isEmpty():
+        result = result.union(_consistent(unsure, docs, windows, window, similarity))
+    return result.groupBy(F.col("id").alias("doc_id"), "item_id").agg(F.max("similarity").alias("similarity"), F.min("n_changed").alias("n_changed"))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,6 +155,22 @@ def test_questions_with_other_values_are_found(spark):
     assert found == {(1, 1): 0, (2, 1): 2}
 
 
+QUESTION = ("On the first morning Tom packs 14 red boxes for the old market near the river and then Tom walks "
+            "slowly along the road until he has sold 14 of them to people")
+
+
+def found_in(spark, question: str, texts: list[str]) -> set[int]:
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id for r in decontamination.find_contamination(docs, items).collect()}
+
+
+def test_edited_copies_and_later_occurrences_are_found(spark):
+    mixed_up = QUESTION.replace("Tom", "Anna", 1)
+    assert found_in(spark, QUESTION, [QUESTION.replace("old market", "old town market"), QUESTION.replace("the old", "old"),
+                                      f"{mixed_up}. {QUESTION}", mixed_up]) == {0, 1, 2}
+
+
 def test_toxicity_is_learned_and_folded(spark):
     # Invented abusive words stand in for real ones.
     rng = random.Random(2)
