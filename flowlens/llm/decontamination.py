@@ -36,10 +36,10 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
 
 
-def template(found: Column) -> Column:
-    """Words in lower case, with placeholders for numbers, names and units."""
-    return F.transform(found, lambda w: F.when((w >= "0") & (w < ":"), NUMBER).when(w.isin(*NAMES), NAME).when(
-        w.isin(*UNITS), UNIT).otherwise(F.lower(w)))
+def template(lower: Column) -> Column:
+    """Lower-case words with placeholders for numbers, names and units."""
+    return F.transform(lower, lambda w: F.when((w >= "0") & (w < ":"), NUMBER).when(w.isin(*(n.lower() for n in NAMES)), NAME).when(
+        w.isin(*UNITS), UNIT).otherwise(w))
 
 
 def _open(word: Column) -> Column:
@@ -47,8 +47,9 @@ def _open(word: Column) -> Column:
 
 
 def _read(rows: DataFrame) -> DataFrame:
-    """Adds the words in lower case and their template."""
-    return rows.withColumn("lower", F.transform("found", F.lower)).withColumn("listed", template(F.col("found")))
+    """Adds the words in lower case, their template, and one in which all other words with capitals are names too."""
+    return rows.withColumn("lower", F.transform("found", F.lower)).withColumn("listed", template(F.col("lower"))).withColumn(
+        "capitals", F.zip_with("found", "listed", lambda w, t: F.when((w != t) & ~_open(t), NAME).otherwise(t)))
 
 
 def _windows(found: Column, size: int) -> Column:
@@ -70,7 +71,7 @@ def _consistent(pairs: DataFrame, docs: DataFrame, windows: DataFrame, window: i
     places = texts.where(F.size("found") >= window).select(*DOCUMENT, F.explode(F.transform(
         F.sequence(F.lit(1), F.size("found") - window + 1), lambda i: F.struct(
             (i - 1).alias("at"), part("lower", i).alias("found"),
-            F.array(F.xxhash64(part("listed", i))).alias("hashes")))).alias("w"))
+            F.array_distinct(F.array(F.xxhash64(part("listed", i)), F.xxhash64(part("capitals", i)))).alias("hashes")))).alias("w"))
     matches = places.select(*DOCUMENT, "w.at", "w.found", F.explode("w.hashes").alias("hash")).join(small_side(windows), "hash").join(
         pairs.select(*DOCUMENT, "item", "item_id", "size"), [*DOCUMENT, "item"]).withColumn("start", F.col("at") - F.col("place"))
     stretch = F.floor(F.col("start") / F.greatest(F.lit(1), F.floor(0.4 * F.col("n_words"))))
@@ -92,14 +93,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 5, s
     """Documents that contain a benchmark item: (doc_id, item_id, similarity, n_changed).
 
     `similarity` is the share of the item's windows that the document holds, `n_changed` the
-    number of values that differ from the item's. Items shorter than a window, or without
+    number of values that differ from the item's. Names and units count in any case, and words
+    with capitals may stand for names that are not listed. Items shorter than a window, or without
     three plain words in any, are never found. Null or empty texts contain nothing, and rows
     with a null id are left out. Rows that repeat an id count as one document. Other columns
     are ignored.
     """
     docs = with_id(docs.where("doc_id is not null"))
     asked = _read(benchmark.where("item_id is not null").select("item_id", words(F.coalesce("text", F.lit(""))).alias("found")).distinct())
-    items = stored(asked.select("item_id", "lower", F.col("listed").alias("pattern")).withColumn(
+    items = stored(asked.select("item_id", "lower", F.explode(F.array_distinct(F.array("listed", "capitals"))).alias("pattern")).withColumn(
         "item", F.xxhash64("item_id", "lower", "pattern")), "items")
     part = lambda name: F.slice(name, F.col("place") + 1, window)
     windows = stored(items.select("item", "lower", "pattern", F.posexplode(_windows(F.col("pattern"), window)).alias("place", "hash")).select(
@@ -110,7 +112,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 5, s
         items.select("item", "item_id", F.exists("pattern", _open).alias("open")), "item")
 
     found = _read(docs.select(*DOCUMENT, words(F.col("text")).alias("found"))).select(
-        *DOCUMENT, F.explode(F.array_distinct(_windows(F.col("listed"), window))).alias("hash"))
+        *DOCUMENT, F.explode(F.array_union(*(_windows(F.col(x), window) for x in ("listed", "capitals")))).alias("hash"))
     held = found.join(small_side(wanted), "hash").groupBy(*DOCUMENT, "item").agg(F.count_distinct("hash").alias("held"))
     pairs = stored(held.join(sizes, "item").where(F.col("held") >= similarity * F.col("size")), "pairs")
 

@@ -171,6 +171,12 @@ def test_edited_copies_and_later_occurrences_are_found(spark):
                                       f"{mixed_up}. {QUESTION}", mixed_up]) == {0, 1, 2}
 
 
+def test_names_and_units_in_any_case_are_found(spark):
+    question = "Every single day before lunch the runner called John covers 12 km along the quiet river and then walks home"
+    assert found_in(spark, question, [question.replace("John", "john"), question.replace("John", "JOHN").replace("km", "KM"),
+                                      question.replace("John", "Oluwaseun"), question.upper(), question.replace("John", "nobody")]) == {0, 1, 2, 3}
+
+
 def test_toxicity_is_learned_and_folded(spark):
     # Invented abusive words stand in for real ones.
     rng = random.Random(2)
