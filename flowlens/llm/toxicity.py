@@ -3,7 +3,7 @@
 Texts are folded first: lower case, look-alike letters and digits read as the Latin letters
 they stand for, punctuation as space. An Aho-Corasick automaton then finds the lexicon's
 words and word beginnings in one pass. Phrases in which such a word is harmless cancel it.
-The weights add up, are normalised by the length of the text and become a probability.
+The weights add up, are divided by the number of words and become a probability.
 
 The lexicon and the two numbers of the probability are learned from labelled documents.
 """
@@ -35,6 +35,8 @@ LOOK_ALIKES = {
 #: Phrases in which an abusive word is meant literally.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "circus clown", "pond scum", "stupid mistake")
 BEGINNINGS = range(4, 8)
+#: Words added to the length of every text.
+EXTRA_WORDS = 200
 FOLD = {i: " " for i in range(128) if not chr(i).isalnum()} | {i: chr(i).lower() for i in range(65, 91)} | {
     ord(x): v for k, v in LOOK_ALIKES.items() for x in (k, k.upper())}
 
@@ -67,7 +69,7 @@ class Lexicon:
         return found
 
     def density(self, text: str, matcher) -> float:
-        """Weight of the text's matches, divided by the logarithm of its length."""
+        """Weight of the text's matches for every ten words; `EXTRA_WORDS` more are counted, so one match in a short text is no proof."""
         if not text or not len(matcher):
             return 0.0
         folded = fold(text)
@@ -78,7 +80,7 @@ class Lexicon:
         starts, reach = [a for a, _, _ in harmless], list(accumulate((b for _, b, _ in harmless), max))
         covered = lambda a, b: (i := bisect_right(starts, a)) > 0 and reach[i - 1] >= b
         total = sum(w for a, b, w in hits if not covered(a, b))
-        return total / math.log(16 + len(text))
+        return 10 * total / (len(folded.split()) + EXTRA_WORDS)
 
     def score(self, text: Column) -> Column:
         """Probability between 0 and 1 that each text is toxic; a null text counts as empty."""

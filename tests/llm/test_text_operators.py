@@ -189,6 +189,18 @@ def test_toxicity_is_learned_and_folded(spark):
     assert not toxicity.learn_lexicon(docs.drop("toxic"), docs.select("doc_id", "toxic").where("toxic = 0")).weights
 
 
+def test_long_texts_with_a_few_harmless_words_are_not_toxic(spark):
+    # Invented abusive words stand in for real ones.
+    rng = random.Random(3)
+    plain = lambda n: " ".join(rng.choices(["good", "day", "tree", "house", "river"], k=n))
+    rows = [(i, plain(rng.randint(20, 200)) + (" you grobnik" * rng.randint(1, 5) if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(docs.drop("toxic"), docs.select("doc_id", "toxic"), least_documents=1)
+    book = " grobnik ".join(plain(10_000) for _ in range(9))
+    got = spark.createDataFrame([(book,), (plain(40) + " you grobnik" * 3,)], "text string").select(lexicon.score("text").alias("p")).collect()
+    assert [r.p >= 0.3 for r in got] == [False, True]
+
+
 def test_raking_meets_every_margin(spark):
     cells = spark.createDataFrame([(a, b, 10 * (i + 1) * (j + 2)) for i, a in enumerate("xyz") for j, b in enumerate("pq")], "source string, lang string, tokens long")
     raked = mixing.rake(cells, {"source": {"x": 2, "y": 1, "z": 1}, "lang": 0.0}).collect()
