@@ -22,6 +22,11 @@ from flowlens.llm.toxicity import learn_lexicon
 TOXIC, END_ID = 0.3, 1
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """Documents with `_key`, which differs for different texts even if their ids are equal or null."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the lexicon, learned from the labelled ones, does not reject."""
     lexicon = learn_lexicon(docs, table(spark, sf_dir, "labels"))
@@ -29,9 +34,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; of rows that repeat an id, one."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id), "left_semi").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates, the one with the smallest id."""
+    docs = with_key(docs)
+    groups = near_duplicates(docs.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    kept = docs.select("_key", "doc_id").join(groups, "_key").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key")
+    return docs.join(kept, "_key", "left_semi").dropDuplicates(["_key", "doc_id"]).drop("_key")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from flowlens.llm import (decontamination, fingerprints, licenses, mixing, near_duplicates, personal_data,
                           repeated_passages, token_codes, toxicity, web_archive)
 
@@ -201,6 +202,13 @@ def test_long_texts_with_a_few_harmless_words_are_not_toxic(spark):
     assert [r.p >= 0.3 for r in got] == [False, True]
 
 
+def test_near_duplicate_stage_keeps_different_texts_without_ids(spark):
+    texts = [" ".join(f"{w}{i}" for i in range(30)) for w in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[0]), (2, texts[2]), (2, texts[3]), (2, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.text for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == texts
+
+
 def test_raking_meets_every_margin(spark):
     cells = spark.createDataFrame([(a, b, 10 * (i + 1) * (j + 2)) for i, a in enumerate("xyz") for j, b in enumerate("pq")], "source string, lang string, tokens long")
     raked = mixing.rake(cells, {"source": {"x": 2, "y": 1, "z": 1}, "lang": 0.0}).collect()
