@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flowlens.io import job_dir
 from flowlens.llm.decontamination import find_contamination
-from flowlens.llm.mixing import mix
+from flowlens.llm.mixing import mix, repeat_by_weight
 from flowlens.llm.near_duplicates import near_duplicates
 from flowlens.llm.storage import stored, table
 from flowlens.llm.token_codes import read_documents, write_tokens
@@ -49,8 +49,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents sampled to the target shares of sources, languages and topics."""
-    return mix(docs).select(*docs.columns)
+    """Documents sampled to the target shares of sources, languages and topics; scarce ones are repeated."""
+    return repeat_by_weight(mix(docs)).select(*docs.columns)
 
 
 def write_token_table(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -126,6 +126,18 @@ def rake(cells: DataFrame, targets: Mapping[str, float | Mapping[str, float]], r
     return stored(raked.drop(*(f"{name}_target" for name in targets)), "raked")
 
 
+def _place(seed: int) -> Column:
+    """A number from 0 to 1 that depends on a document's id and text."""
+    return F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
+
+
+def repeat_by_weight(mixed: DataFrame, seed: int = 0) -> DataFrame:
+    """Rows of `mix`, each as often as its weight says; a hash decides on the fraction."""
+    weight = F.col("mix.weight")
+    copies = F.floor(weight) + (_place(seed) < weight - F.floor(weight)).cast("int")
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies))).drop("_copy")
+
+
 def mix(docs: DataFrame, targets: Mapping[str, float | Mapping[str, float]] = TARGETS, size: float = 1.0, seed: int = 0) -> DataFrame:
     """Sample documents so that their tokens have the target shares by source, language and topic.
 
@@ -144,8 +156,7 @@ def mix(docs: DataFrame, targets: Mapping[str, float | Mapping[str, float]] = TA
     whole = raked.agg(F.sum("tokens")).first()[0] or 0
     chances = raked.select(F.struct(*names).alias("_cell"), (F.col("share") * size * whole / F.col("tokens")).alias("_chance"))
     rows = described.withColumn("_cell", F.struct(*cell)).join(small_side(stored(chances, "chances")), "_cell")
-    place = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return rows.where(place < F.col("_chance")).select(*docs.columns, F.struct(
+    return rows.where(_place(seed) < F.col("_chance")).select(*docs.columns, F.struct(
         "mix.n_tokens", "mix.topic", F.least("_chance", F.lit(1.0)).alias("probability"), F.greatest("_chance", F.lit(1.0)).alias("weight")).alias("mix"))
 
 

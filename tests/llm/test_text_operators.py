@@ -209,6 +209,13 @@ def test_near_duplicate_stage_keeps_different_texts_without_ids(spark):
     assert sorted(r.text for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == texts
 
 
+def test_scarce_documents_are_repeated_to_their_weight(spark):
+    rows = [(i, f"text {i}", (1, 0, 1.0, w)) for i, w in enumerate([1.0] * 500 + [2.5] * 1000)]
+    mixed = spark.createDataFrame(rows, "doc_id long, text string, mix struct<n_tokens: long, topic: int, probability: double, weight: double>")
+    got = [r.doc_id for r in mixing.repeat_by_weight(mixed).collect()]
+    assert sorted(i for i in got if i < 500) == list(range(500)) and len(got) - 500 == pytest.approx(2500, abs=80)
+
+
 def test_raking_meets_every_margin(spark):
     cells = spark.createDataFrame([(a, b, 10 * (i + 1) * (j + 2)) for i, a in enumerate("xyz") for j, b in enumerate("pq")], "source string, lang string, tokens long")
     raked = mixing.rake(cells, {"source": {"x": 2, "y": 1, "z": 1}, "lang": 0.0}).collect()
