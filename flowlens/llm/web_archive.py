@@ -21,7 +21,11 @@ from pyspark.sql import functions as F
 from flowlens.llm.storage import table
 from flowlens.llm.words import slices
 
-HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|$)", re.S | re.I)
+#: A head ends at its end tag, which may be left out, or before the first text or tag that cannot stand in it.
+HEAD = (r"<head\b[^>]*+(?:>|$)(?:\s++|<!--.*?(?:-->|$)|<title\b.*?(?:</title\s*>|(?=</head\s*>|<body\b)|$)"
+        r"|<(script|style|noscript|template)\b.*?(?:</\1\s*>|(?=</head\s*>)|$)"
+        r"|<(?:(?:meta|link|base)\b|[!?]|/(?!(?:head|body|html|br)\b))[^>]*+(?:>|$))*+")
+HIDDEN = re.compile(rf"<!--.*?(?:-->|$)|{HEAD}|<(script|style|noscript|template)\b.*?(?:</\2\s*>|$)", re.S | re.I)
 BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
 TAG = re.compile(r"</?[a-zA-Z!?][^>]*>")
 TITLE = re.compile(r"<title[^>]*>(.*?)(?:</title|$)", re.S | re.I)

@@ -240,6 +240,12 @@ def test_archive_records_link_to_their_response(spark):
         assert r.block_digest == web_archive.digest(r.block.encode())
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "</head><body>"])
+def test_text_after_an_unclosed_head_is_kept(start):
+    page = f"<html><head><meta charset=utf-8><title>A</title><script>x='<p>no</p>'</script><!-- <p> -->{start}<p>One</p><a href=/n>next</a>"
+    assert web_archive.page_text(page) == "One\nnext" and "outlink: /n" in web_archive.page_metadata(page)
+
+
 def test_long_texts_full_of_matches(spark):
     # Made-up runs that would overflow a stack, or take quadratic time, in careless patterns.
     texts = ["1." * 100_000, "1," * 100_000 + "a", "a@" + "b." * 50_000, "7" * 100_000, "+1(" * 50_000, "mail a@b.example " * 3000]
@@ -249,7 +255,7 @@ def test_long_texts_full_of_matches(spark):
     assert [len([s for s in found[i] if s.rule == 1]) for i in range(6)] == [25_000, 0, 1, 0, 0, 3000]
     assert [s.start for s in found[5]] == [17 * i + 5 for i in range(3000)]
     assert decontamination.find_contamination(docs, items).count() == 0
-    for part in ("<a ", "<title>", "<meta ", "<!--", "<a href=x>"):
+    for part in ("<a ", "<title>", "<meta ", "<!--", "<a href=x>", "<head>", "<head ", "<head><title>", "<head><meta "):
         assert web_archive.page_text(part * 50_000) is not None and web_archive.page_metadata(part * 50_000) is not None
 
 
