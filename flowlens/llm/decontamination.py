@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowlens.llm.storage import small_side, stored, table, with_id
+from flowlens.llm.storage import NO_ID, original_id, small_side, stored, table, with_id
 
 #: Words of a text: numbers with their decimals, and runs of letters and digits. Possessive runs need no stack on long texts.
 WORD = r"\d++(?:[.,:/]\d++(?![\p{L}\p{N}]))*+(?![\p{L}\p{N}])|[\p{L}\p{N}]++"
@@ -28,7 +28,7 @@ UNITS = (
     "euros", "cent", "cents", "percent")
 NUMBER, NAME, UNIT = "0#", "0@", "0%"
 #: Columns that tell documents apart.
-DOCUMENT = ["id"]
+DOCUMENT = ["id", "part"]
 
 
 def words(text: Column) -> Column:
@@ -89,17 +89,30 @@ def _consistent(pairs: DataFrame, docs: DataFrame, windows: DataFrame, window: i
         F.size(F.filter("slots", lambda s: s["asked"] != s["found"])).alias("n_changed"))
 
 
+def _whole(windowed: DataFrame, items: DataFrame, docs: DataFrame) -> DataFrame:
+    """Documents that hold all words of an item that has no usable windows, in order."""
+    short = items.where(F.size("lower") > 0).join(windowed.select("item_id", "lower"), ["item_id", "lower"], "left_anti").select(
+        "item_id", F.size("lower").alias("n"), F.xxhash64("lower").alias("hash")).distinct()
+    sizes = [r.n for r in short.select("n").distinct().collect()]
+    if not sizes:
+        return docs.sparkSession.createDataFrame([], "id long, part long, item_id long, similarity double, n_changed int")
+    lower = docs.select(*DOCUMENT, F.transform(words(F.col("text")), F.lower).alias("lower"))
+    found = lower.select(*DOCUMENT, F.explode(F.array_distinct(F.concat(*(_windows(F.col("lower"), n) for n in sizes)))).alias("hash"))
+    return found.join(small_side(short), "hash").select(*DOCUMENT, "item_id", F.lit(1.0).alias("similarity"), F.lit(0).alias("n_changed"))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 5, similarity: float = 0.8) -> DataFrame:
     """Documents that contain a benchmark item: (doc_id, item_id, similarity, n_changed).
 
     `similarity` is the share of the item's windows that the document holds, `n_changed` the
     number of values that differ from the item's. Names and units count in any case, and words
     with capitals may stand for names that are not listed. Items shorter than a window, or without
-    three plain words in any, are never found. Null or empty texts contain nothing, and rows
-    with a null id are left out. Rows that repeat an id count as one document. Other columns
-    are ignored.
+    three plain words in any, are found as they stand, word by word; an item of one common word
+    is thus found in many documents. Null or empty texts contain nothing. Rows that repeat an id
+    count as one document, but rows with a null id are searched each by itself. Other columns are
+    ignored.
     """
-    docs = with_id(docs.where("doc_id is not null"))
+    docs = with_id(docs).withColumn("part", F.when(F.col("id") == NO_ID, F.xxhash64("text")).otherwise(F.lit(0)))
     asked = _read(benchmark.where("item_id is not null").select("item_id", words(F.coalesce("text", F.lit(""))).alias("found")).distinct())
     items = stored(asked.select("item_id", "lower", F.explode(F.array_distinct(F.array("listed", "capitals"))).alias("pattern")).withColumn(
         "item", F.xxhash64("item_id", "lower", "pattern")), "items")
@@ -120,7 +133,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 5, s
     unsure = pairs.where("open").join(result, [*DOCUMENT, "item_id"], "left_anti")
     if not unsure.isEmpty():
         result = result.union(_consistent(unsure, docs, windows, window, similarity))
-    return result.groupBy(F.col("id").alias("doc_id"), "item_id").agg(F.max("similarity").alias("similarity"), F.min("n_changed").alias("n_changed"))
+    result = result.union(_whole(items.join(wanted, "item", "left_semi"), items, docs))
+    return result.groupBy(*DOCUMENT, "item_id").agg(F.max("similarity").alias("similarity"), F.min("n_changed").alias("n_changed")).select(
+        original_id(F.col("id")).alias("doc_id"), "item_id", "similarity", "n_changed")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,6 +178,14 @@ def test_names_and_units_in_any_case_are_found(spark):
                                       question.replace("John", "Oluwaseun"), question.upper(), question.replace("John", "nobody")]) == {0, 1, 2, 3}
 
 
+def test_short_items_and_documents_without_id_are_searched(spark):
+    items = spark.createDataFrame([(1, "What is 7 + 5?"), (2, "12 13 14 15 16 17"), (3, QUESTION)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "So what is 7+5, then"), (2, "what is 7 + 6"), (3, "11 12 13 14 15 16 17 18"), (None, f"Now: {QUESTION}"),
+                                  (None, "something else")], "doc_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in decontamination.find_contamination(docs, items).collect()]
+    assert sorted(found, key=str) == [(1, 1), (3, 2), (None, 3)]
+
+
 def test_toxicity_is_learned_and_folded(spark):
     # Invented abusive words stand in for real ones.
     rng = random.Random(2)
