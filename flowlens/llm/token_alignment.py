@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ from tokenizers import Tokenizer
 from flowlens.llm.storage import stored, table
 from flowlens.llm.words import slices
 
-#: Bytes of text in a block, and the aligned pieces that a task remembers.
-BLOCK_BYTES, REMEMBERED = 4 << 20, 100_000
+#: Bytes of text in a block, pieces encoded in one call, and the aligned pieces that a task remembers.
+BLOCK_BYTES, CALL, REMEMBERED = 2 << 20, 4096, 250_000
 #: From a space to the next space that follows a character which is no white space. A single
 #: space at the end stays with the word before it, since alone it would be encoded as an empty text.
 PIECE = re.compile(r" \s*\S*(?:[^\S ]\s*\S*)*(?: \Z)?")
@@ -62,6 +63,10 @@ class Aligner:
                         for token, i in self.a.get_vocab().items()}
         pieces = [self.b.id_to_piece(i) for i in range(len(self.b))]
         self.b_bytes = [_piece_bytes(p) for p in pieces]
+        self.a_width, self.b_width = {i: len(t) for i, t in self.a_bytes.items()}, [len(t) for t in self.b_bytes]
+        # Ids as they stand in a group: followed by a comma, or by the sign that ends their side.
+        self.a_text = np.array([[f"{i}{sign}" for i in range(max(self.a_bytes) + 1)] for sign in ",|"], object)
+        self.b_text = np.array([[f"{i}{sign}" for i in range(len(pieces))] for sign in ",;"], object)
         self.by_piece = not any(re.search("[^▁]▁", p) for p in pieces)
         self.known: dict[str, tuple | None] = {}
 
@@ -70,28 +75,47 @@ class Aligner:
         return PIECE.findall(" " + text) if self.by_piece else [" " + text]
 
     def learn(self, pieces: set[str]) -> None:
-        """Align all new pieces: ids of `a` and `b`, groups as text, and linked pairs; None if bytes differ."""
+        """Align all new pieces: number of tokens of `a` and `b`, groups as text, and linked pairs; None if bytes differ."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [p for p in pieces if p not in self.known]
-        found_a = self.a.encode_batch(new, add_special_tokens=False)
-        found_b = self.b.encode([p[1:] for p in new], num_threads=1) if new else []
-        for piece, a, b in zip(new, found_a, found_b):
-            self.known[piece] = self.align(piece.encode(), a.ids, b)
-
-    def align(self, text: bytes, a: list[int], b: list[int]) -> tuple | None:
-        if b"".join(map(self.a_bytes.__getitem__, a)) != text or b"".join(map(self.b_bytes.__getitem__, b)) != text:
-            return None
-        ends_a, ends_b = ({end: i + 1 for i, end in enumerate(np.cumsum([len(width[t]) for t in ids]).tolist())}
-                          for width, ids in ((self.a_bytes, a), (self.b_bytes, b)))
-        groups, pairs, i, j = [], [], 0, 0
-        for end in sorted(ends_a.keys() & ends_b.keys()):
-            in_a, in_b = a[i : ends_a[end]], b[j : ends_b[end]]
-            groups.append(",".join(map(str, in_a)) + "|" + ",".join(map(str, in_b)))
-            # No token is empty, so of each side only the last token ends with the group.
-            pairs.append(in_a[-1] << PAIR_BITS | in_b[-1])
-            i, j = ends_a[end], ends_b[end]
-        return len(a), len(b), ";".join(groups), pairs
+        # Pieces can be encoded as one text, unless white space at the end of one would meet the next.
+        joined = [p for p in new if not p[-1].isspace()]
+        for i in range(0, len(joined), CALL):
+            self.align(joined[i : i + CALL])
+        for p in new:
+            if p[-1].isspace():
+                self.align([p])
+
+    def align(self, pieces: list[str]) -> None:
+        text = "".join(pieces)
+        a, b = self.a.encode(text, add_special_tokens=False).ids, self.b.encode(text[1:])
+        if not b"".join(map(self.a_bytes.__getitem__, a)) == text.encode() == b"".join(map(self.b_bytes.__getitem__, b)):
+            if len(pieces) == 1:
+                self.known[pieces[0]] = None
+            else:
+                self.align(pieces[: len(pieces) // 2])
+                self.align(pieces[len(pieces) // 2 :])
+            return
+        ends_a = dict(zip(accumulate(map(self.a_width.__getitem__, a)), count(1)))
+        ends_b = dict(zip(accumulate(map(self.b_width.__getitem__, b)), count(1)))
+        common = sorted(ends_a.keys() & ends_b.keys())
+        cut_a, cut_b = (np.array([ends[end] for end in common]) for ends in (ends_a, ends_b))
+        a, b = np.array(a), np.array(b)
+        # No token is empty, so of each side only the last token ends with the group.
+        pairs = (a[cut_a - 1] << PAIR_BITS | b[cut_b - 1]).tolist()
+
+        last_a, last_b = np.zeros(len(a), bool), np.zeros(len(b), bool)
+        last_a[cut_a - 1] = last_b[cut_b - 1] = True
+        written = np.empty(len(a) + len(b), object)
+        written[np.arange(len(a)) + np.concatenate([[0], cut_b])[np.cumsum(last_a) - last_a]] = self.a_text[last_a.astype(int), a]
+        written[np.arange(len(b)) + cut_a[np.cumsum(last_b) - last_b]] = self.b_text[last_b.astype(int), b]
+        written = written.tolist()
+        groups = np.searchsorted(common, np.cumsum([len(p.encode()) for p in pieces]))
+        i = j = g = 0
+        for piece, next_g, next_i, next_j in zip(pieces, (groups + 1).tolist(), cut_a[groups].tolist(), cut_b[groups].tolist()):
+            self.known[piece] = next_i - i, next_j - j, "".join(written[i + j : next_i + next_j]), tuple(pairs[g:next_g])
+            i, j, g = next_i, next_j, next_g
 
 
 @lru_cache(maxsize=1)
@@ -119,10 +143,9 @@ def _align(batches: Iterator[pa.RecordBatch], a: str, b: str) -> Iterator[pa.Rec
             if not found or None in found:
                 documents.append((doc_id, 0, 0, 0, 0, ""))
                 continue
-            own = [pair for f in found for pair in f[3]]
-            links.append(np.array(own, np.int64))
-            documents.append((doc_id, sum(f[0] for f in found), sum(f[1] for f in found), len(own), len(own),
-                              hashlib.sha256(";".join(f[2] for f in found).encode()).hexdigest()))
+            n_a, n_b, groups, pairs = zip(*found)
+            links.append(np.fromiter(chain.from_iterable(pairs), np.int64))
+            documents.append((doc_id, sum(n_a), sum(n_b), len(links[-1]), len(links[-1]), hashlib.sha256("".join(groups)[:-1].encode()).hexdigest()))
         pairs, place, times = np.unique(np.concatenate([np.empty(0, np.int64), *links]), return_inverse=True, return_counts=True)
         names = [f.name for f in DOCUMENT]
         yield pa.record_batch({
