@@ -6,12 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def short_ipv6(address: Column) -> Column:
-    """An IPv6 address in its standard short form; any other text as it is.
-
-    The short form is lower case without leading zeros, and the longest run of two or more
-    zero groups, the first on a tie, is written as ``::``.
-    """
+def ipv6_groups(address: Column) -> Column:
+    """The eight groups of an IPv6 address in lower case without leading zeros; null for any other text."""
     halves = F.split(F.lower(address), "::", -1)
     groups = lambda half: F.when(half == "", F.array().cast("array<string>")).otherwise(F.split(half, ":", -1))
     left = groups(F.get(halves, F.lit(0)))
@@ -20,9 +16,36 @@ def short_ipv6(address: Column) -> Column:
     valid = F.forall(given, lambda g: g.rlike("^[0-9a-f]{1,4}$")) & (
         ((F.size(halves) == 1) & (F.size(given) == 8)) | ((F.size(halves) == 2) & (F.size(given) <= 7)))
     whole = F.concat(left, F.array_repeat(F.lit("0"), F.greatest(8 - F.size(given), F.lit(0))), right)
-    text = F.array_join(F.transform(whole, lambda g: F.regexp_replace(g, "^0+(?=.)", "")), ":")
-    short = None
+    return F.when(address.contains(":") & valid, F.transform(whole, lambda g: F.regexp_replace(g, "^0+(?=.)", "")))
+
+
+def ipv6_text(groups: Column) -> Column:
+    """Eight groups as an address in the standard short form.
+
+    The longest run of two or more zero groups, the first on a tie, is written as ``::``.
+    """
+    text, short = F.array_join(groups, ":"), None
     for run in range(8, 1, -1):
         zeros = "(?:^|:)0" + f"(?::0){{{run - 1}}}" + "(?::|$)"
         short = (F if short is None else short).when(text.rlike(zeros), F.regexp_replace(text, f"^(.*?){zeros}", "$1::"))
-    return F.when(address.contains(":") & valid, short.otherwise(text)).otherwise(address)
+    return short.otherwise(text)
+
+
+def short_ipv6(address: Column) -> Column:
+    """An IPv6 address in its standard short form; any other text as it is."""
+    return F.coalesce(ipv6_text(ipv6_groups(address)), address)
+
+
+def address_blocks(address: Column) -> Column:
+    """The networks that hold an address, the smallest first; null for text that is no address.
+
+    IPv4 gives those of 32, 24, 16, 8 and 0 leading bits, IPv6 those of 128, 64, 48, 32 and 0.
+    """
+    numbers = F.transform(F.split(address, r"\.", -1), lambda n: F.when(n.rlike("^[0-9]+$"), n.try_cast("int")))
+    is_ipv4 = (F.size(numbers) == 4) & F.forall(numbers, lambda n: n.isNotNull() & (n <= 255))
+    groups = ipv6_groups(address)
+    kept = lambda parts, n, whole: F.concat(F.slice(parts, 1, n), F.array_repeat(F.lit("0"), whole - n))
+    texts = F.transform(numbers, lambda n: n.cast("string"))
+    ipv4 = F.array(*(F.concat(F.array_join(kept(texts, n, 4), "."), F.lit(f"/{8 * n}")) for n in (4, 3, 2, 1, 0)))
+    ipv6 = F.array(*(F.concat(ipv6_text(kept(groups, n, 8)), F.lit(f"/{16 * n}")) for n in (8, 4, 3, 2, 0)))
+    return F.when(is_ipv4, ipv4).when(groups.isNotNull(), ipv6)

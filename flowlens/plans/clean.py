@@ -29,3 +29,17 @@ def clean_flow_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     path = job_dir(spark, "clean_flow_table", out_dir)
     clean_flows(load_flows(spark, data_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def written_flows(spark: SparkSession, data_dir: str, path: str, *columns: str) -> DataFrame:
+    """Columns of the clean flows that have a time, written once to ``path``; ``us`` is the time in epoch microseconds.
+
+    Jobs that use the flows more than once then read clean ones, instead of cleaning them each time.
+    """
+    clean_flows(load_flows(spark, data_dir)).select("timestamp", *columns).write.parquet(path)
+    return spark.read.parquet(path).where("timestamp is not null").withColumn("us", F.unix_micros(F.col("timestamp").cast("timestamp")))
+
+
+def written_contacts(spark: SparkSession, data_dir: str, path: str, *columns: str) -> DataFrame:
+    """``written_flows`` that have both addresses."""
+    return written_flows(spark, data_dir, path, "src_ip", "dst_ip", *columns).where("src_ip is not null and dst_ip is not null")
