@@ -1,105 +1,53 @@
 """An incrementally maintained host activity table, merged batch by batch.
 
-Flows arrive in batches (here: one per UTC hour of ``ingest_ts``). Each batch is reduced
-to per-(window, host) deltas on a grid with a fixed origin, so windows line up across
-batches, and the deltas are written once per batch. The table is the merge of all
-committed deltas: counts and byte sums add up, the last ingest time is the greatest. A
-late row simply adds to a window that earlier batches wrote. Re-applying a batch, or all
-batches after a stop, is a no-op, and a batch that has grown replaces its earlier result. Compaction folds the
-deltas into a snapshot, so reads stay cheap as batches accumulate.
+Flows arrive in batches (here: one per UTC hour of ``ingest_ts``). Each batch is reduced to
+one row per window and host on a grid with a fixed origin, so windows line up across
+batches. The table is the merge of all batches: counts and byte sums add up, the last
+ingest time is the greatest. A late row simply adds to a window that earlier batches wrote,
+and a batch that is applied again replaces what it had given before.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.commits import committed, committed_batches, version, write_batch
 from flowlens.functions import num
 from flowlens.io import job_dir
 from flowlens.operators.grid import assign_windows, fixed_grid, floor_div, make_scales
+from flowlens.parts import NO_BATCH, add_part, read_parts
 from flowlens.plans.common import load_flows
 from flowlens.plans.sqltext import ts_sql
 from flowlens.streaming.activity import CAPTURE_ORIGIN
 
 HOUR_US = 3_600_000_000
-KEYS = ["window_start", "host_ip"]
 
 
 class HostWindowTable:
-    """Host activity per (window, host) at ``path``, kept as committed batch deltas."""
+    """Host activity per window and host, kept at ``path`` with one part per arrival batch of ``flows``' schema."""
 
-    def __init__(self, spark: SparkSession, path: str, origin_us: int, scale: str = "1min"):
+    def __init__(self, spark: SparkSession, path: str, origin_us: int, schema, scale: str = "1min"):
         self.spark = spark
         self.path = path
         self.grid = fixed_grid(origin_us, make_scales(scale))
+        self.apply(NO_BATCH, spark.createDataFrame([], schema))
 
-    def deltas(self, rows: DataFrame) -> DataFrame:
-        """Per-(window, host) count, byte sum and last ingest time of ``rows``."""
+    def apply(self, batch: int, rows: DataFrame) -> None:
+        """Merge one arrival batch into the table; it replaces what the same batch gave before."""
         timed = (rows.where(F.col("src_ip").isNotNull())
                  .select(F.unix_micros("timestamp").alias("_us"), F.col("src_ip").alias("host_ip"),
                          num("orig_bytes").alias("_ob"), "ingest_ts"))
-        return (assign_windows(timed, self.grid)
-                .groupBy("window_start", "window_end", "host_ip")
-                .agg(F.count(F.lit(1)).alias("host_conn_count"), F.sum("_ob").alias("host_bytes_sent_sum"),
-                     F.max("ingest_ts").alias("last_ingest_ts")))
-
-    def apply(self, batch: int, rows: DataFrame, size: int | None = None) -> bool:
-        """Merge one arrival batch of ``size`` rows; returns False when it was applied with as many before.
-
-        A batch that has grown since replaces its earlier result.
-        """
-        size = rows.count() if size is None else size
-        deltas = os.path.join(self.path, "deltas")
-        known = committed(self.spark, deltas, batch)
-        if known and version(known) >= size:
-            return False
-        write_batch(self.deltas(rows), deltas, batch, size)
-        return True
-
-    def _snapshot(self, current: dict[int, int]) -> tuple[dict[int, int], str | None]:
-        """The newest snapshot whose batches have not changed since: what it covers, and its folder."""
-        snapshots = committed_batches(self.spark, os.path.join(self.path, "snapshots"))
-        for number in sorted(snapshots, reverse=True):
-            covers = {r.batch: r.size for r in self.spark.read.parquet(
-                committed(self.spark, os.path.join(self.path, "covers"), number)).collect()}
-            if covers.items() <= current.items():
-                return covers, snapshots[number]
-        return {}, None
-
-    def _state(self) -> tuple[dict[int, str], dict[int, int]]:
-        folders = committed_batches(self.spark, os.path.join(self.path, "deltas"))
-        return folders, {b: version(f) for b, f in folders.items()}
+        add_part(assign_windows(timed, self.grid)
+                 .groupBy("window_start", "window_end", "host_ip")
+                 .agg(F.count(F.lit(1)).alias("host_conn_count"), F.sum("_ob").alias("host_bytes_sent_sum"),
+                      F.max("ingest_ts").alias("last_ingest_ts")), self.path, batch)
 
     def read(self) -> DataFrame:
-        """The table: the newest valid snapshot merged with the deltas it does not cover."""
-        folders, sizes = self._state()
-        covers, snapshot = self._snapshot(sizes)
-        parts = [f for b, f in folders.items() if b not in covers] + ([snapshot] if snapshot else [])
-        if not parts:
-            return self.spark.createDataFrame([], SCHEMA)
-        return (self.spark.read.schema(SCHEMA).parquet(*parts).groupBy("window_start", "window_end", "host_ip")
+        """The table: one row per window and host over all batches."""
+        return (read_parts(self.spark, self.path).groupBy("window_start", "window_end", "host_ip")
                 .agg(F.sum("host_conn_count").alias("host_conn_count"),
                      F.sum("host_bytes_sent_sum").alias("host_bytes_sent_sum"),
-                     F.max("last_ingest_ts").alias("last_ingest_ts"))
-                .select(*COLUMNS))
-
-    def compact(self) -> None:
-        """Fold all committed deltas into a new snapshot, with a list of the batches it covers."""
-        _, sizes = self._state()
-        if not sizes or self._snapshot(sizes)[0] == sizes:
-            return
-        number = max(committed_batches(self.spark, os.path.join(self.path, "snapshots")), default=-1) + 1
-        table = self.read()
-        write_batch(self.spark.createDataFrame(list(sizes.items()), "batch long, size long"), os.path.join(self.path, "covers"), number)
-        write_batch(table, os.path.join(self.path, "snapshots"), number)
-
-
-COLUMNS = ["window_start", "window_end", "host_ip", "host_conn_count", "host_bytes_sent_sum", "last_ingest_ts"]
-SCHEMA = ("window_start timestamp, window_end timestamp, host_ip string, host_conn_count bigint, "
-          "host_bytes_sent_sum double, last_ingest_ts timestamp")
+                     F.max("last_ingest_ts").alias("last_ingest_ts")))
 
 
 def arrival_batches(flows: DataFrame) -> DataFrame:
@@ -124,13 +72,12 @@ def host_window_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     Each batch is the table's rows of one arrival hour, applied in order. Only the list of
     batch ids (one per arrival hour) comes to Spark's driver.
     """
-    table = HostWindowTable(spark, job_dir(spark, "host_window_upsert", out_dir),
-                            int(CAPTURE_ORIGIN.timestamp()) * 1_000_000)
     flows = load_flows(spark, data_dir)
-    batches = arrival_batches(flows).where("_batch is not null").groupBy("_batch").count().collect()
-    for batch, size in sorted(batches):
-        table.apply(batch, arrival_batch(flows, batch), size)
-    table.compact()
+    table = HostWindowTable(spark, job_dir(spark, "host_window_upsert", out_dir),
+                            int(CAPTURE_ORIGIN.timestamp()) * 1_000_000, flows.schema)
+    batches = arrival_batches(flows).where("_batch is not null").select("_batch").distinct().collect()
+    for (batch,) in sorted(batches):
+        table.apply(batch, arrival_batch(flows, batch))
     return table.read()
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from flowlens.functions import num
 from flowlens.io import job_dir
+from flowlens.parts import NO_BATCH, add_part, read_parts
 from flowlens.plans.sqltext import ts_sql
-from flowlens.streaming.changelog import COMPACT_EVERY, read_parts, run_merge_query
 from flowlens.streaming.source import read_stream
 
 # Grid origin of the site's capture day, 2024-03-05 06:00 UTC.
@@ -94,13 +94,17 @@ def target_fan_in(size_s: int = 60, lg_k: int = 12) -> WindowTable:
         size_s, size_s)
 
 
-def stream_windows(flows: DataFrame, table: WindowTable, base: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
-    """Stream flows into the table kept below ``base``, resuming where it stopped; return the table."""
-    path = os.path.join(base, "table")
-    run_merge_query(flows, table.parts, table.fold, path, os.path.join(base, "checkpoint"), compact_every)
-    spark = flows.sparkSession
-    schema = table.parts(spark.createDataFrame([], flows.schema)).schema
-    return table.merge(read_parts(spark, path, schema))
+def stream_windows(flows: DataFrame, table: WindowTable, base: str) -> DataFrame:
+    """Stream flows into the table kept below ``base``, resuming where it stopped; return the table.
+
+    No state is held between micro-batches, so a row counts however late it arrives, and a
+    micro-batch that is replayed after a failure replaces itself.
+    """
+    path, spark = os.path.join(base, "table"), flows.sparkSession
+    add_part(table.parts(spark.createDataFrame([], flows.schema)), path, NO_BATCH)
+    (flows.writeStream.foreachBatch(lambda batch, number: add_part(table.parts(batch), path, number))
+     .option("checkpointLocation", os.path.join(base, "checkpoint")).trigger(availableNow=True).start().awaitTermination())
+    return table.merge(read_parts(spark, path))
 
 
 def streaming_host_activity(spark: SparkSession, data_dir: str, out_dir: str | None = None,

@@ -59,46 +59,43 @@ def test_streams_count_late_rows_and_survive_a_restart(spark, data_root, tmp_pat
         for i in range(4):
             _deliver(whole.slice(i * step, step), source, i)
             if i % 2:
-                got = stream_windows(read_stream_path(spark, str(source), flows.schema, 1), table, str(tmp_path / f"{build.__name__}-out"), compact_every=3)
-        assert len(os.listdir(tmp_path / f"{build.__name__}-out" / "table" / "snapshots")) == 1
+                got = stream_windows(read_stream_path(spark, str(source), flows.schema, 1), table, str(tmp_path / f"{build.__name__}-out"))
         got, expected = got.toPandas(), table.merge(table.parts(flows)).toPandas()
         assert_same_rows(got, expected[got.columns])
 
 
-def test_grown_and_late_batches_reach_a_compacted_table(spark, data_root, tmp_path):
+ORIGIN_US = int(CAPTURE_ORIGIN.timestamp()) * 1_000_000
+
+
+def test_corrected_batches_replace_themselves(spark, data_root, tmp_path):
     flows = read_table(spark, os.path.join(data_root, "sf0.001"), "flow_log").where("flow_id is not null")
     part = lambda k: flows.where(F.col("flow_id") % 3 == k)
-    origin = int(CAPTURE_ORIGIN.timestamp()) * 1_000_000
-    table = HostWindowTable(spark, str(tmp_path / "table"), origin)
-    assert table.apply(7, part(0).where("flow_id % 2 = 0")) and table.apply(9, part(1))
-    table.compact()
-    assert table.apply(8, part(2)) and table.apply(7, part(0)) and not table.apply(7, part(0))
-    whole = HostWindowTable(spark, str(tmp_path / "whole"), origin)
+    table = HostWindowTable(spark, str(tmp_path / "table"), ORIGIN_US, flows.schema)
+    table.apply(7, part(0).where("flow_id % 2 = 0"))
+    table.apply(9, part(1).withColumn("orig_bytes", F.lit(1.0)))
+    table.apply(10, part(2))
+    for batch, rows in ((8, part(2)), (7, part(0)), (9, part(1)), (10, flows.limit(0))):
+        table.apply(batch, rows)
+    whole = HostWindowTable(spark, str(tmp_path / "whole"), ORIGIN_US, flows.schema)
+    assert whole.read().isEmpty()
     whole.apply(0, flows)
     assert_same_rows(table.read().toPandas(), whole.read().toPandas())
-    table.compact()
-    assert_same_rows(table.read().toPandas(), whole.read().toPandas())
 
 
 def test_host_window_table_laws(spark, data_root, tmp_path):
     flows = arrival_batches(read_table(spark, os.path.join(data_root, "sf0.001"), "flow_log"))
-    origin = int(CAPTURE_ORIGIN.timestamp()) * 1_000_000
     batches = sorted(r["_batch"] for r in flows.select("_batch").distinct().collect())
     assert len(batches) > 3
     path = str(tmp_path / "table")
-    table = HostWindowTable(spark, path, origin)
+    table = HostWindowTable(spark, path, ORIGIN_US, flows.schema)
     for b in batches[:3]:
-        assert table.apply(b, flows.where(F.col("_batch") == b))
+        table.apply(b, flows.where(F.col("_batch") == b))
     partial = table.read().toPandas()
-    assert not table.apply(batches[1], flows.where(F.col("_batch") == batches[1]))
+    table.apply(batches[1], flows.where(F.col("_batch") == batches[1]))
     assert_same_rows(table.read().toPandas(), partial)
-    restarted = HostWindowTable(spark, path, origin)
+    restarted = HostWindowTable(spark, path, ORIGIN_US, flows.schema)
     for b in batches:
         restarted.apply(b, flows.where(F.col("_batch") == b))
-    restarted.compact()
-    for b in batches:
-        assert not restarted.apply(b, flows.where(F.col("_batch") == b))
-    final = restarted.read().toPandas()
-    one_batch = HostWindowTable(spark, str(tmp_path / "single"), origin)
+    one_batch = HostWindowTable(spark, str(tmp_path / "single"), ORIGIN_US, flows.schema)
     one_batch.apply(0, flows)
-    assert_same_rows(final, one_batch.read().toPandas())
+    assert_same_rows(restarted.read().toPandas(), one_batch.read().toPandas())
