@@ -7,6 +7,7 @@ not depend on the process, so every task and every run agrees on them.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -111,6 +112,14 @@ def split_words(texts: list[bytes], separators: bytes = ASCII_SPACE) -> Words:
         return Words(buffer, start, end, doc, _hashes(data, start, end), first)
 
 
+def free_memory() -> None:
+    """Give freed memory back to the system; an idle Python worker would keep it from the tasks that follow."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds about `size` bytes of `column`, one row at least."""
     for batch in batches:
@@ -122,6 +131,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+    free_memory()
 
 
 def utf8(column: pa.Array, lower: bool = False) -> list[bytes]:
