@@ -14,7 +14,7 @@ from flowlens.io import job_dir
 from flowlens.llm.decontamination import find_contamination
 from flowlens.llm.mixing import mix, repeat_by_weight
 from flowlens.llm.near_duplicates import near_duplicates
-from flowlens.llm.storage import stored, table
+from flowlens.llm.storage import small_side, stored, table
 from flowlens.llm.token_codes import read_documents, write_tokens
 from flowlens.llm.toxicity import learn_lexicon
 
@@ -43,10 +43,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item.
+
+    The keys of those found are few, so they go to the documents instead of moving all texts.
+    """
     docs = with_key(docs)
     found = find_contamination(docs.select(F.col("_key").alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select(F.col("doc_id").alias("_key")).distinct(), "_key", "left_anti").drop("_key")
+    found = stored(found.select(F.col("doc_id").alias("_key")).distinct(), "contaminated")
+    return docs.join(small_side(found), "_key", "left_anti").drop("_key")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
