@@ -13,10 +13,12 @@ import argparse
 import inspect
 import sys
 
-from flowlens.plans import approx, clean, flows, host, ingest, investigate, matrix, network, scoring, target, upsert
+from flowlens.plans import (approx, changes, clean, flows, host, ingest, intrusion, investigate, matrix, network, scoring, target, traffic,
+                            upsert)
 from flowlens.streaming import activity, archive
 
-MODULES = (host, network, target, flows, clean, matrix, approx, ingest, investigate, scoring, upsert, archive, activity)
+MODULES = (host, network, target, flows, clean, matrix, approx, ingest, investigate, intrusion, traffic, changes, scoring, upsert,
+           archive, activity)
 
 
 def jobs() -> dict[str, object]:
