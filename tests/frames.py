@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("flow_log", "zeek_conn", "zeek_conn_lines", "cicids_flows", "netflow_records")
@@ -30,6 +31,8 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
+        elif s.map(lambda v: isinstance(v, (list, np.ndarray))).any():
+            out[c] = s.map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
     return out
 
 

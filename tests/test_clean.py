@@ -18,8 +18,6 @@ from flowlens.plans import clean
 def test_merged_router_exports_match_reference_sql(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     got, want = clean.merge_router_exports(spark, data_dir).toPandas(), duck(data_dir).sql(clean.MERGE_ROUTER_EXPORTS_SQL).df()
-    for rows in (got, want):
-        rows["routers"] = rows["routers"].map(",".join)
     assert_same_rows(got, want)
     assert got["record_count"].max() > 1
 
