@@ -7,8 +7,8 @@ import os
 import random
 from collections import Counter
 
-from tokenizers import Tokenizer, decoders
 import sentencepiece
+from tokenizers import Tokenizer
 
 from flowlens.llm.token_alignment import PIECE, align_tokens, document_alignment
 
@@ -21,10 +21,8 @@ def plain_alignment(rows: list[tuple]) -> list[tuple]:
     a, b = Tokenizer.from_file(FILES[0]), sentencepiece.SentencePieceProcessor(model_file=FILES[1])
     a.encode_special_tokens = True
     # Every letter of a byte-level token stands for one byte.
-    letter_of = {bytes([n]): None for n in range(256)}
     plain = [n for n in range(256) if 0x21 <= n <= 0x7E or 0xA1 <= n <= 0xAC or n >= 0xAE]
     byte_of = {chr(n): n for n in plain} | {chr(256 + i): n for i, n in enumerate(n for n in range(256) if n not in plain)}
-    assert len(byte_of) == len(letter_of)
     docs = []
     for doc_id, text in rows:
         whole = (" " + text).encode() if text else b""
@@ -34,13 +32,16 @@ def plain_alignment(rows: list[tuple]) -> list[tuple]:
         wb = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in ((i, b.id_to_piece(i)) for i in ib)]
         links, groups, ga, gb = [], [], [], []
         if text and b"".join(wa) == whole == b"".join(wb):
-            ids = {0: list(ta.ids), 1: list(ib)}
             x = y = at_a = at_b = 0
             while x < len(wa) or y < len(wb):
                 if at_a <= at_b and x < len(wa):
-                    at_a += len(wa[x]); ga.append(ids[0][x]); x += 1
+                    at_a += len(wa[x])
+                    ga.append(ta.ids[x])
+                    x += 1
                 else:
-                    at_b += len(wb[y]); gb.append(ids[1][y]); y += 1
+                    at_b += len(wb[y])
+                    gb.append(ib[y])
+                    y += 1
                 if at_a == at_b:
                     links.append((ga[-1], gb[-1]))
                     groups.append(",".join(map(str, ga)) + "|" + ",".join(map(str, gb)))
