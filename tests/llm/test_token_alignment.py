@@ -28,7 +28,7 @@ def plain_alignment(rows: list[tuple]) -> list[tuple]:
         whole = (" " + text).encode() if text else b""
         ta = a.encode(" " + text, add_special_tokens=False) if text else None
         wa = [bytes(byte_of[c] for c in t) for t in ta.tokens] if text else []
-        ib = b.encode(text) if text else []
+        ia, ib = (ta.ids, b.encode(text)) if text else ([], [])
         wb = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in ((i, b.id_to_piece(i)) for i in ib)]
         links, groups, ga, gb = [], [], [], []
         if text and b"".join(wa) == whole == b"".join(wb):
@@ -36,7 +36,7 @@ def plain_alignment(rows: list[tuple]) -> list[tuple]:
             while x < len(wa) or y < len(wb):
                 if at_a <= at_b and x < len(wa):
                     at_a += len(wa[x])
-                    ga.append(ta.ids[x])
+                    ga.append(ia[x])
                     x += 1
                 else:
                     at_b += len(wb[y])
