@@ -13,12 +13,12 @@ import argparse
 import inspect
 import sys
 
-from flowlens.plans import (approx, changes, clean, flows, host, ingest, intrusion, investigate, matrix, network, scoring, target, traffic,
-                            upsert)
-from flowlens.streaming import activity, archive
+from flowlens.plans import (approx, beacons, changes, clean, flows, host, ingest, intrusion, investigate, matrix, network, scoring, target,
+                            traffic, upsert)
+from flowlens.streaming import activity, archive, silence
 
-MODULES = (host, network, target, flows, clean, matrix, approx, ingest, investigate, intrusion, traffic, changes, scoring, upsert,
-           archive, activity)
+MODULES = (host, network, target, flows, clean, matrix, approx, ingest, investigate, intrusion, traffic, changes, beacons, scoring, upsert,
+           archive, activity, silence)
 
 
 def jobs() -> dict[str, object]:
