@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,9 +81,9 @@ def jittered_beacons(spark: SparkSession, data_dir: str) -> DataFrame:
         F.collect_list("place").alias("places"), F.collect_list("flows").alias("counts"), F.sum("flows").alias("conn_count"),
         ((F.max("last") - F.min("first")) / US).alias("span_s")).where((F.col("conn_count") >= FEWEST) & (F.col("span_s") >= CYCLES * SHORTEST_S))
 
-    def judge(pair: pd.DataFrame) -> pd.DataFrame:
-        row = pair.iloc[0]
-        pair["period"] = [beat_period(np.asarray(row["places"]), np.asarray(row["counts"]), row["span_s"])]
-        return pair.loc[pair["period"].notna(), [*PAIR, "period", "conn_count"]].astype({"period": float})
+    def judge(pair: pa.Table) -> pa.Table:
+        places, counts = (pair[c].combine_chunks().flatten().to_numpy() for c in ("places", "counts"))
+        period = beat_period(places, counts, pair["span_s"][0].as_py())
+        return pair.select([*PAIR, "conn_count"]).add_column(2, "period", pa.array([period], pa.float64())).slice(0, int(period is not None))
 
-    return series.groupBy(*PAIR).applyInPandas(judge, "src_ip string, dst_ip string, period double, conn_count bigint")
+    return series.groupBy(*PAIR).applyInArrow(judge, "src_ip string, dst_ip string, period double, conn_count bigint")
