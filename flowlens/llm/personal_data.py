@@ -1,7 +1,8 @@
 """Personal data in texts by weak supervision.
 
-Patterns propose spans: e-mail and IP addresses, card and phone numbers. Four labelers vote
-on each span: the kind's own rule, a gazetteer, the words before it and its shape. Expectation
+Patterns propose spans: e-mail and IP addresses, card and phone numbers, and secrets such as
+access tokens. Four labelers vote on each span: the kind's own rule, a gazetteer, the words
+before it and its shape. No rule tells a secret from a checksum, so there the others decide. Expectation
 maximisation estimates how far each can be trusted, and a logistic classifier is trained on
 the resulting probabilities. Spans that satisfy their rule are always reported; the
 classifier adds those it is sure of. Everything runs as DataFrame expressions.
@@ -16,20 +17,23 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.storage import stored, table
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
 #: Leftmost matches as of the plain patterns; look-behinds and possessive runs keep long texts linear.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    "secret": r"(?<![A-Za-z0-9_+/.-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{16,}+={0,2}",
 }
-#: Endings of mail domains, first digits of card issuers, and country codes of phone numbers.
+#: Endings of mail domains, first digits of card issuers, and country codes of phone numbers,
+#: and how access keys of well-known services begin.
 GAZETTEER = {
     "email": r"\.(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu|it|nl)$",
     "ip": r"^(?!(?:0|127|22[4-9]|2[3-9][0-9])\.)",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6(?:011|5))",
     "phone": r"^\+(?:1|7|20|27|3[0-469]|4[0-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
+    "secret": r"^(?:AKIA|AIza|gh[opsu]_|glpat-|sk[-_]|xox[abps]-|eyJ)",
 }
 #: Words before a span that speak for its kind, and words that speak for another number.
 CONTEXT = {
@@ -37,13 +41,19 @@ CONTEXT = {
     "ip": r"\b(?:ip|host|server|address|client|login)\b",
     "card": r"\b(?:card|visa|mastercard|credit|payment|pay)\b",
     "phone": r"\b(?:phone|tel|call|mobile|cell|fax|contact)\b",
+    "secret": r"(?:token|secret|passw(?:or)?d|passphrase|key|credentials?|bearer)['\"]?\s*(?:[:=]+|\bis\b)?>?\s*['\"]?$",
 }
 OTHER_CONTEXT = r"\b(?:version|v|isbn|order|invoice|id|serial|section|chapter|sku|hash)\b"
 SHAPE = {
     "email": r"^[A-Za-z][^@]*@", "ip": r"^(?:0|[1-9][0-9]{0,2})(?:\.(?:0|[1-9][0-9]{0,2})){3}$",
     "card": r"^(?:[0-9]{16}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})$", "phone": r"^\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]",
+    "secret": r"^(?=(?:[A-Za-z_+-]*+[0-9]){4})[A-Za-z0-9_+-]{20,}+=*$",
 }
 LABELERS = ("rule", "gazetteer", "context", "shape")
+#: How often each labeler is believed to say yes to personal data and to anything else, which weighs as
+#: much as `BELIEF` votes. Corpora in which nearly all spans are of one sort would not tell otherwise.
+BELIEVED = {"rule": (0.95, 0.1), "gazetteer": (0.9, 0.4), "context": (0.95, 0.05), "shape": (0.95, 0.5)}
+BELIEF = 50
 #: Characters before a span that give its context, and matches that are placed together.
 BEFORE, BLOCK = 30, 256
 
@@ -92,6 +102,10 @@ def _matches(text: Column, pattern: str) -> Column:
 def _votes(kind: str, before: Column, value: Column) -> list[Column]:
     """1, 0 or, to abstain, -1 from each labeler."""
     before = F.lower(before)
+    if kind == "secret":
+        # Any key may lack a known beginning, but hardly one stands in a text without being named.
+        known = F.when(value.rlike(GAZETTEER[kind]), 1).otherwise(-1)
+        return [F.lit(-1), known, before.rlike(CONTEXT[kind]).cast("int"), value.rlike(SHAPE[kind]).cast("int")]
     context = F.when(before.rlike(CONTEXT[kind]), 1).when(before.rlike(OTHER_CONTEXT), 0).otherwise(-1)
     plain = _digits(value) if kind == "card" else value
     return [_rule(kind, value).cast("int"), plain.rlike(GAZETTEER[kind]).cast("int"), context, value.rlike(SHAPE[kind]).cast("int")]
@@ -112,16 +126,16 @@ def estimate_reliability(patterns: DataFrame, rounds: int = 12) -> dict[str, tup
 
     `patterns` holds each combination of votes with its number `n`. Abstentions tell nothing.
     """
-    known = {name: (0.8, 0.3) for name in LABELERS} | {"prior": (0.5, 0.5)}
+    known = BELIEVED | {"prior": (0.5, 0.5)}
     for _ in range(rounds):
         rows = patterns.withColumn("p", posterior(known))
         sums = rows.agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("p")).alias("yes"), *(
             F.sum(F.when(F.col(name) >= 0, F.col("n") * weight * value)).alias(f"{name}_{label}_{part}")
             for name in LABELERS for label, weight in (("yes", F.col("p")), ("no", 1 - F.col("p")))
             for part, value in (("ones", F.col(name)), ("votes", F.lit(1))))).first()
-        rate = lambda name, label: ((sums[f"{name}_{label}_ones"] or 0) + 1) / ((sums[f"{name}_{label}_votes"] or 0) + 2)
-        share = (sums["yes"] + 1) / (sums["all"] + 2)
-        known = {name: (rate(name, "yes"), rate(name, "no")) for name in LABELERS} | {"prior": (share, 1 - share)}
+        rate = lambda name, label, believed: ((sums[f"{name}_{label}_ones"] or 0) + BELIEF * believed) / ((sums[f"{name}_{label}_votes"] or 0) + BELIEF)
+        share = (sums["yes"] + BELIEF / 2) / (sums["all"] + BELIEF)
+        known = {name: (rate(name, "yes", yes), rate(name, "no", no)) for name, (yes, no) in BELIEVED.items()} | {"prior": (share, 1 - share)}
     return known
 
 
@@ -163,8 +177,8 @@ def find_personal_data(docs: DataFrame, sure: float = 0.9) -> DataFrame:
     """Spans of personal data in each text: (doc_id, spans), one row per input row.
 
     A span has kind, start, end (code points, end exclusive), value, `rule` (1 if it satisfies
-    its kind's rule) and `probability`. Those that satisfy the rule are all there; others need
-    a probability of `sure`. A null or empty text has none. Other columns are ignored.
+    its kind's rule, -1 if the kind has none) and `probability`. Those that satisfy the rule are
+    all there; others need a probability of `sure`. A null or empty text has none. Other columns are ignored.
     """
     proposed = stored(propose_spans(docs), "proposed")
     weights, intercept = train_classifier(proposed.select(F.inline("spans")))
@@ -182,5 +196,5 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
     found = find_personal_data(table(spark, data_dir, "documents")).withColumn("base", F.filter("spans", lambda s: s["rule"] == 1))
     count = lambda i: F.size(F.filter("base", lambda s: s["kind"] == i)).cast("long")
-    return found.select("doc_id", *(count(i).alias(f"n_{k}") for i, k in enumerate(KINDS)),
+    return found.select("doc_id", *(count(i).alias(f"n_{k}") for i, k in enumerate(KINDS) if k != "secret"),
                         F.sha2(places("base").cast("binary"), 256).alias("base_sha256"), places("spans").alias("spans"))

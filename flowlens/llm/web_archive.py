@@ -13,6 +13,7 @@ import html
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +79,7 @@ def record_header(fields: dict[str, str | None]) -> str:
     return "WARC/1.1\r\n" + "".join(f"{name}: {_one_line(str(value))}\r\n" for name, value in fields.items() if value) + "\r\n"
 
 
-def _derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _derive(batches: Iterator[pa.RecordBatch], derived_at: str) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         out = []
         for row in batch.to_pylist():
@@ -88,7 +89,7 @@ def _derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for kind, content_type, block in (("metadata", "application/warc-fields", page_metadata(page)), ("conversion", "text/plain; charset=utf-8", page_text(page))):
                 own, data = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}').urn}>", block.encode()
                 header = record_header({
-                    "WARC-Type": kind, "WARC-Record-ID": own, "WARC-Refers-To": source, "WARC-Target-URI": uri, "WARC-Date": row["date"],
+                    "WARC-Type": kind, "WARC-Record-ID": own, "WARC-Refers-To": source, "WARC-Target-URI": uri, "WARC-Date": row["date"] or derived_at,
                     "WARC-Payload-Digest": payload if kind == "metadata" else None, "WARC-Refers-To-Payload-Digest": payload,
                     "WARC-Block-Digest": digest(data), "Content-Type": content_type, "Content-Length": str(len(data))})
                 out.append((row["page_id"], kind, own, source, uri, payload, digest(data), header, block))
@@ -96,18 +97,21 @@ def _derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if i == 0 else pa.string()) for i, c in enumerate(zip(*out))], names)
 
 
-def derive_records(responses: DataFrame) -> DataFrame:
+def derive_records(responses: DataFrame, derived_at: datetime | None = None) -> DataFrame:
     """A metadata and a conversion record for every response.
 
     `responses` has page_id, url and html, and may have the response's own record_id, date and
     payload_digest, which are then kept; a missing record id is derived from the page, so a
-    rerun gives the same one. `header` and `block` make up the record as it stands in a WARC
+    rerun gives the same one. Records of a response without a date are dated `derived_at`, by
+    default the present time. `header` and `block` make up the record as it stands in a WARC
     file. Null or empty pages give empty blocks. Rows that repeat give equal records. Other
     columns are ignored.
     """
     optional = [F.col(c).cast("string").alias(c) if c in responses.columns else F.lit(None).cast("string").alias(c)
                 for c in ("record_id", "date", "payload_digest")]
-    return responses.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", *optional).mapInArrow(_derive, RECORDS)
+    date = (derived_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return responses.select(F.col("page_id").cast("long").alias("page_id"), "url", "html", *optional).mapInArrow(
+        lambda batches: _derive(batches, date), RECORDS)
 
 
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
