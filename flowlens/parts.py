@@ -29,7 +29,10 @@ def add_part(rows: DataFrame, path: str, batch: int) -> None:
 
 
 def read_parts(spark: SparkSession, path: str) -> DataFrame:
-    """The latest rows of every batch."""
+    """The latest rows of every batch.
+
+    The list of batches goes to the rows: moved by batch, all rows of one would meet in a single task.
+    """
     parts = spark.read.parquet(path)
     latest = parts.groupBy("batch").agg(F.max("applied").alias("applied"))
-    return parts.join(latest, ["batch", "applied"]).where("window_start is not null").drop("batch", "applied")
+    return parts.join(F.broadcast(latest), ["batch", "applied"]).where("window_start is not null").drop("batch", "applied")
