@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from flowlens.parts import add_part, read_parts
+from flowlens.streaming.activity import streaming_host_activity
 
 
 @pytest.fixture
@@ -22,3 +26,8 @@ def test_rows_of_one_batch_are_read_by_many_tasks(spark, tmp_path, without_small
     add_part(spark.range(800).repartition(8).withColumn("window_start", F.timestamp_seconds("id")), path, 0)
     rows = read_parts(spark, path).groupBy(F.spark_partition_id().alias("task")).count().collect()
     assert sum(r["count"] for r in rows) == 800 and len(rows) > 1
+
+
+def test_streamed_host_table_is_not_moved_by_batch(spark, data_root, without_small_tables):
+    table = streaming_host_activity(spark, os.path.join(data_root, "sf0.001"))
+    assert not re.search(r"hashpartitioning\(batch#\d+, applied", table._jdf.queryExecution().executedPlan().toString())
