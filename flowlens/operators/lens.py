@@ -18,7 +18,8 @@ lands whole in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,8 +33,12 @@ from flowlens.functions import (
     is_internal,
     num,
 )
+from flowlens.operators.gaps import gap_us
+from flowlens.operators.grid import Grid, assign_windows, floor_div
 
 EPS = 1e-9
+# Flow-window rows that one task aggregates, so that its groups fit into memory.
+ROWS_PER_TASK = 200_000
 # Window key of every lens: the scale's position in the grid and the window index.
 GROUP = ["_scale", "k"]
 
@@ -46,8 +51,8 @@ class Family:
     share a name for the same aggregate. ``stats`` lists ``(kind, column)`` pairs over
     value frequencies, with kind one of ``distinct``, ``top``, ``singles``, ``argmax``,
     ``majority`` or ``entropy``; they reach ``finals`` as ``_<kind>_<column>``. ``gaps``
-    asks for inter-arrival gaps (``_gap``) and ``special`` for a feature built apart
-    (the fan-out of the busiest source).
+    asks for inter-arrival gaps (``_gap``) and ``special`` names a feature that the lens
+    builds apart.
     """
 
     name: str
@@ -60,6 +65,14 @@ class Family:
     special: str | None = None
 
 
+def flow_us(flows: DataFrame) -> Column:
+    """The flow time in epoch microseconds."""
+    ts = F.col("timestamp")
+    if dict(flows.dtypes).get("timestamp") == "timestamp_ntz":
+        ts = ts.cast("timestamp")
+    return F.unix_micros(ts)
+
+
 def prepare_flows(flows: DataFrame) -> DataFrame:
     """Per-flow columns computed once, before windows multiply the rows.
 
@@ -67,10 +80,7 @@ def prepare_flows(flows: DataFrame) -> DataFrame:
     and the flags. Catalyst prunes whatever a query does not use.
     """
     cols = set(flows.columns)
-    ts = F.col("timestamp")
-    if dict(flows.dtypes).get("timestamp") == "timestamp_ntz":
-        ts = ts.cast("timestamp")
-    extra = [F.unix_micros(ts).alias("_us")]
+    extra = [flow_us(flows).alias("_us")]
     if "orig_bytes" in cols:
         extra.append(num("orig_bytes").alias("_ob"))
     if "dst_bytes" in cols:
@@ -89,6 +99,31 @@ def prepare_flows(flows: DataFrame) -> DataFrame:
     return flows.select("*", *extra)
 
 
+def entity_windows(flows: DataFrame, grid: Grid, keys: list[str]) -> DataFrame:
+    """Prepared flow-window rows with ``_gap`` and ``_cell``, all rows of one group in one partition.
+
+    Time is cut into cells as long as the largest window, and a window belongs to the cell
+    in which it starts. Flows move once, to the one or two cells whose windows hold them,
+    and are copied into their windows only there. With ``keys`` and ``_cell`` among the
+    grouping columns, later aggregates and joins need no further shuffle. ``keys`` name the
+    entity and must not be null; ``_gap`` is the time since its previous flow in the window.
+    """
+    if grid.empty:
+        return assign_windows(prepare_flows(flows), grid).withColumns(
+            {"_cell": F.lit(None).cast("bigint"), "_gap": F.lit(None).cast("bigint")})
+    length = grid.max_size_us
+    since = flow_us(flows) - F.lit(grid.origin_us).cast("bigint")
+    starts = [F.when(since < s.size_us, 0).otherwise((floor_div(since - s.size_us, s.step_us) + 1) * s.step_us) for s in grid.scales]
+    cells = F.sequence(floor_div(F.least(since, *starts), length), floor_div(since, length))
+    held = flows.where(since >= 0)
+    copies = sum(-(-s.size_us // s.step_us) for s in grid.scales)
+    parts = max(2, flows.sparkSession.sparkContext.defaultParallelism, -(-held.count() * copies // ROWS_PER_TASK))
+    moved = prepare_flows(held.withColumn("_cell", F.explode(cells)).repartition(parts, *keys, "_cell"))
+    timed = moved.withColumn("_prev", F.lag("_us").over(Window.partitionBy(*keys, "_cell").orderBy("_us")))
+    return (assign_windows(timed, grid).where(floor_div(F.col("_ws") - F.lit(grid.origin_us).cast("bigint"), length) == F.col("_cell"))
+            .withColumn("_gap", gap_us()))
+
+
 def select_families(all_families, names) -> list[Family]:
     """The families called ``names``, in that order (all of them when ``names`` is None)."""
     if names is None:
@@ -118,6 +153,11 @@ def _stat_agg(kind: str, column: str, numeric: bool, code: int) -> Column:
         return F.max(F.when(is_dim, F.col("_cnt"))).alias(name)
     if kind == "singles":
         return F.count_if(is_dim & (F.col("_cnt") == 1)).alias(name)
+    if kind == "entropy":  # -sum(p * log2(p + eps)) with p = count / total, in sums that need no total beforehand
+        count = F.when(is_dim, F.col("_cnt"))
+        several = (F.log2(F.sum(count)) - F.sum(count * F.log2(count)) / F.sum(count)
+                   - F.count_if(is_dim) * F.lit(EPS / math.log(2)))
+        return F.when(F.count_if(is_dim) == 1, -F.log2(F.lit(1 + EPS))).otherwise(several).alias(name)
     if kind == "argmax":
         order = F.struct((-F.col("_cnt")).alias("c"), F.col("_first").alias("f"), value.alias("v"))
         return F.min_by(F.when(is_dim, value), F.when(is_dim, order)).alias(name)
@@ -127,14 +167,13 @@ def _stat_agg(kind: str, column: str, numeric: bool, code: int) -> Column:
     raise ValueError(f"unknown statistic {kind!r}")
 
 
-def value_frequencies(windowed: DataFrame, group: list[str], columns: list[str],
-                      first_seen: bool = True) -> DataFrame:
-    """Count each non-null value of ``columns`` per group, with the time of its first flow.
+def stack_values(rows: DataFrame, keep: list[str], columns: list[str]) -> DataFrame:
+    """One row per row and non-null value of ``columns``, with the columns ``keep``.
 
     ``_dim`` is the position of the value's column in ``columns``. Integral columns are
     compared as numbers and everything else as exact text.
     """
-    types = dict(windowed.dtypes)
+    types = dict(rows.dtypes)
     entries = []
     for code, c in enumerate(columns):
         numeric = types[c] in ("tinyint", "smallint", "int", "bigint")
@@ -143,60 +182,48 @@ def value_frequencies(windowed: DataFrame, group: list[str], columns: list[str],
             (F.lit(None).cast("string") if numeric else F.col(c).cast("string")).alias("_vs"),
             (F.col(c).cast("bigint") if numeric else F.lit(None).cast("bigint")).alias("_vn"),
         ))
-    stacked = (windowed.select(*group, *(["_us"] if first_seen else []), F.inline(F.array(*entries)))
-               .where(F.col("_vs").isNotNull() | F.col("_vn").isNotNull()))
+    return rows.select(*keep, F.inline(F.array(*entries))).where(F.col("_vs").isNotNull() | F.col("_vn").isNotNull())
+
+
+def value_frequencies(windowed: DataFrame, group: list[str], columns: list[str],
+                      first_seen: bool = True) -> DataFrame:
+    """Count each non-null value of ``columns`` per group, with the time of its first flow."""
+    stacked = stack_values(windowed, [*group, *(["_us"] if first_seen else [])], columns)
     aggs = [F.count(F.lit(1)).alias("_cnt")]
     if first_seen:
         aggs.append(F.min("_us").alias("_first"))
     return stacked.groupBy(*group, "_dim", "_vs", "_vn").agg(*aggs)
 
 
-def _entropy(freq: DataFrame, group: list[str], column: str, code: int) -> DataFrame:
-    """``-sum(p * log2(p + eps))`` over the shares of the column's non-null values.
-
-    The window runs over the distinct values of one column in one group, which the
-    vocabulary of that column bounds (a handful of connection states).
-    """
-    rows = freq.where(F.col("_dim") == code)
-    p = F.col("_cnt") / F.sum("_cnt").over(Window.partitionBy(*group))
-    return (rows.withColumn("_p", p).groupBy(*group)
-            .agg((-F.sum(F.col("_p") * F.log2(F.col("_p") + F.lit(EPS)))).alias(f"_entropy_{column}")))
-
-
-def _top_source_fanout(windowed: DataFrame, group: list[str]) -> DataFrame:
-    """Distinct destinations of each window's busiest source.
+def side_by_side(a: DataFrame, b: DataFrame, group: list[str]) -> DataFrame:
+    """The columns of two tables with at most one row per group, in one row per group.
 
-    Ties go to the source whose first flow is earliest, then to the smallest address.
-    Pairs, then sources are aggregated with partial aggregation at each step.
+    Stacked and grouped rather than joined: a union keeps how both tables are partitioned,
+    while a join would move and sort them again.
     """
-    pairs = windowed.groupBy(*group, "src_ip", "dst_ip").agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_us").alias("_f"))
-    sources = (pairs.groupBy(*group, "src_ip")
-               .agg(F.sum("_c").alias("_c"), F.min("_f").alias("_f"), F.count("dst_ip").alias("_fan"))
-               .where(F.col("src_ip").isNotNull()))
-    order = F.struct((-F.col("_c")).alias("c"), F.col("_f").alias("f"), F.col("src_ip").alias("s"))
-    return sources.groupBy(*group).agg(F.min_by("_fan", order).alias("_top_src_fanout"))
+    values = [c for c in [*a.columns, *b.columns] if c not in group]
+    return a.unionByName(b, allowMissingColumns=True).groupBy(*group).agg(*[F.max(c).alias(c) for c in values])
 
 
 def aggregate_lens(windowed: DataFrame, keys: list[str], families: list[Family],
-                   gapped: DataFrame | None = None) -> DataFrame:
+                   gapped: DataFrame | None = None, others: Sequence[DataFrame] = ()) -> DataFrame:
     """Aggregate flow-window rows into one row per group with the families' features.
 
-    ``gapped`` holds the same rows with ``_gap`` when a family needs it; only the main
-    aggregate reads it, so the search for gaps is planned once.
+    ``gapped`` holds the group, ``_gap`` and a row per flow and window when the gaps are not
+    in ``windowed``. ``others`` are tables with further values per group that families need.
     Returns ``_scale``, ``k``, the keys and every family output.
     """
     group = [*GROUP, *keys]
     main_aggs: dict[str, Column] = {"_n": F.count(F.lit(1))}
+    gap_aggs: dict[str, Column] = {}
     stats: dict[tuple[str, str], None] = {}
-    specials: set[str] = set()
     for fam in families:
-        main_aggs.update(fam.aggs())
+        (gap_aggs if fam.gaps and gapped is not None else main_aggs).update(fam.aggs())
         for st in fam.stats:
             stats[st] = None
-        if fam.special:
-            specials.add(fam.special)
-    out = (windowed if gapped is None else gapped).groupBy(*group).agg(*[c.alias(name) for name, c in main_aggs.items()])
+    out = windowed.groupBy(*group).agg(*[c.alias(name) for name, c in main_aggs.items()])
+    if gap_aggs:
+        out = side_by_side(out, gapped.groupBy(*group).agg(*[c.alias(name) for name, c in gap_aggs.items()]), group)
 
     freq_columns = sorted({c for _, c in stats})
     if freq_columns:
@@ -205,15 +232,10 @@ def aggregate_lens(windowed: DataFrame, keys: list[str], families: list[Family],
         freq = value_frequencies(windowed, group, freq_columns,
                                  first_seen=any(kind == "argmax" for kind, _ in stats))
         summary_aggs = [_stat_agg(kind, c, types[c] in ("tinyint", "smallint", "int", "bigint"), codes[c])
-                        for kind, c in stats if kind != "entropy"]
-        if summary_aggs:
-            summary = freq.groupBy(*group).agg(*summary_aggs)
-            out = out.join(summary, group, "left")
-        for kind, c in stats:
-            if kind == "entropy":
-                out = out.join(_entropy(freq, group, c, codes[c]), group, "left")
-    if "top_src_fanout" in specials:
-        out = out.join(_top_source_fanout(windowed, GROUP), GROUP, "left")
+                        for kind, c in stats]
+        out = side_by_side(out, freq.groupBy(*group).agg(*summary_aggs), group)
+    for other in others:
+        out = side_by_side(out, other, group)
 
     finals = [col for fam in families for col in fam.finals()]
     return out.select("_scale", "k", *keys, *finals)

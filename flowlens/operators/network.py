@@ -5,8 +5,9 @@ distinct addresses and ports appear, connection outcomes, the protocol mix, the
 the busiest source and the spacing of flows. They expose loud events such as floods and
 sweeps.
 
-A window of the network lens is one group holding all its traffic, so every feature is an
-aggregate with map-side partial aggregation; nothing sorts or collects a window.
+A window of the network lens is one group holding all its traffic, so most features are
+aggregates with map-side partial aggregation. Addresses and ports have too many values for
+that: their flows are dealt out by value, and each window counts the values that are new in it.
 """
 
 from __future__ import annotations
@@ -16,7 +17,19 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.gaps import windows_with_gaps
 from flowlens.operators.grid import Grid, assign_windows, dense_grid
-from flowlens.operators.lens import EPS, Family, aggregate_lens, label_family, prepare_flows, ratio, select_families, usable
+from flowlens.operators.lens import (
+    EPS,
+    GROUP,
+    Family,
+    aggregate_lens,
+    entity_windows,
+    label_family,
+    prepare_flows,
+    ratio,
+    select_families,
+    stack_values,
+    usable,
+)
 
 # Time salt for the network-wide predecessor search.
 NETWORK_BUCKET_US = 100_000
@@ -36,7 +49,7 @@ def _stats3(src: str, prefix: str) -> Family:
 
 def _distinct(column: str, output: str) -> Family:
     return Family(
-        f"unique_{column}", (column,), (output,), stats=(("distinct", column),),
+        f"unique_{column}", (column,), (output,), special=column,
         finals=lambda: [F.coalesce(F.col(f"_distinct_{column}"), F.lit(0)).alias(output)],
     )
 
@@ -79,6 +92,30 @@ NETWORK_FAMILIES: tuple[Family, ...] = (
 NETWORK_FAMILY_NAMES = tuple(f.name for f in NETWORK_FAMILIES)
 
 
+def _distinct_values(flows: DataFrame, grid: Grid, columns: list[str]) -> DataFrame:
+    """Distinct non-null values of each column per window.
+
+    A value counts at its first flow in a window, the one without a gap to an earlier flow.
+    """
+    values = entity_windows(stack_values(flows, ["timestamp"], columns), grid, ["_dim", "_vs", "_vn"])
+    return values.where(F.col("_gap").isNull()).groupBy(*GROUP).agg(
+        *[F.count_if(F.col("_dim") == i).alias(f"_distinct_{c}") for i, c in enumerate(columns)])
+
+
+def _top_source_fanout(flows: DataFrame, grid: Grid) -> DataFrame:
+    """Distinct destinations of each window's busiest source.
+
+    Ties go to the source whose first flow is earliest, then to the smallest address.
+    """
+    known = flows.select("timestamp", "src_ip", "dst_ip").where(F.col("src_ip").isNotNull())
+    source = [*GROUP, "_cell", "src_ip"]
+    pairs = entity_windows(known, grid, ["src_ip"]).groupBy(*source, "dst_ip").agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_us").alias("_f"))
+    sources = pairs.groupBy(*source).agg(F.sum("_c").alias("_c"), F.min("_f").alias("_f"), F.count("dst_ip").alias("_fan"))
+    order = F.struct((-F.col("_c")).alias("c"), F.col("_f").alias("f"), F.col("src_ip").alias("s"))
+    return sources.groupBy(*GROUP).agg(F.min_by("_fan", order).alias("_top_src_fanout"))
+
+
 def network_windows(spark: SparkSession, flows: DataFrame, grid: Grid, families=None,
                     label_col: str | None = "label") -> DataFrame:
     """Network-lens table: every window of ``grid`` at every scale, empty ones included.
@@ -90,8 +127,13 @@ def network_windows(spark: SparkSession, flows: DataFrame, grid: Grid, families=
     if with_label:
         fams.append(label_family(label_col))
     prepared = prepare_flows(flows)
-    gapped = windows_with_gaps(prepared, grid, [], NETWORK_BUCKET_US) if any(f.gaps for f in fams) else None
-    agg = aggregate_lens(assign_windows(prepared, grid), [], fams, gapped)
+    gapped = windows_with_gaps(prepared.select("_us"), grid, [], NETWORK_BUCKET_US) if any(f.gaps for f in fams) else None
+    apart = [f.special for f in fams if f.special]
+    values = [c for c in apart if c != "top_src_fanout"]
+    others = [_distinct_values(flows, grid, values)] if values else []
+    if "top_src_fanout" in apart:
+        others.append(_top_source_fanout(flows, grid))
+    agg = aggregate_lens(assign_windows(prepared, grid), [], fams, gapped, others)
     if grid.empty:
         windows = (agg.select("_scale", "k").withColumn("window", F.lit(None).cast("string"))
                    .withColumn("window_start", F.lit(None).cast("timestamp"))
