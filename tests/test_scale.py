@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime, timedelta, timezone
 
 import numpy as np
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 
 from frames import assert_same_rows, duck
 from flowlens.operators.forest import fit_forest, forest_from_table, forest_table, score_rows
-from flowlens.operators.grid import data_grid, make_scales
+from flowlens.operators.grid import assign_windows, data_grid, make_scales
 from flowlens.operators.host import host_windows
+from flowlens.operators.lens import prepare_flows
 from flowlens.operators.network import network_windows
+from flowlens.operators.target import target_windows
 from flowlens.plans import approx, host, network, target
 from flowlens.plans.scoring import fit_thresholds, isolation_forest_host_scores
 from flowlens.plans.host import host_windows_table
@@ -66,6 +69,35 @@ def test_no_single_partition_steps(spark, hot_dir):
         assert "EvalPython" not in plan and "MapInPandas" not in plan
 
 
+def plan_text(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_flows_move_before_they_are_copied_into_windows(spark, hot_dir):
+    flows = spark.read.parquet(os.path.join(hot_dir, "flow_log.parquet"))
+    grid = data_grid(flows, make_scales(step_fraction=0.25))
+    for df in (host_windows(flows, grid), target_windows(flows, grid)):
+        assert "hashpartitioning(_scale" not in plan_text(df)
+
+
+def test_addresses_and_ports_are_not_counted_per_window_and_value(spark, hot_dir):
+    flows = spark.read.parquet(os.path.join(hot_dir, "flow_log.parquet"))
+    families = ["unique_src_ip", "unique_dst_ip", "unique_src_port", "unique_dst_port"]
+    plan = plan_text(network_windows(spark, flows, data_grid(flows, make_scales()), families, label_col=None))
+    assert "_dim" in plan and not re.search(r"hashpartitioning\(_scale[^)]*_dim", plan)
+
+
+def test_steps_that_do_not_divide_the_window(spark, hot_dir):
+    flows = spark.read.parquet(os.path.join(hot_dir, "flow_log.parquet"))
+    for fraction in (0.3, 1.5):
+        grid = data_grid(flows, make_scales(("1min", "15min"), fraction))
+        windowed = assign_windows(prepare_flows(flows), grid)
+        expected = windowed.groupBy("window", "window_start", F.col("src_ip").alias("host_ip")).agg(
+            F.count("*").alias("host_conn_count"), F.countDistinct("dst_ip").alias("host_unique_destinations"))
+        got = host_windows(flows, grid, ["conn_count", "dst_diversity"], label_col=None).select(*expected.columns)
+        assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
 def test_scan_reads_only_needed_columns(spark, data_root):
     df = host.host_conn_count(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
