@@ -80,6 +80,18 @@ def test_flows_move_before_they_are_copied_into_windows(spark, hot_dir):
         assert "hashpartitioning(_scale" not in plan_text(df)
 
 
+def test_flows_of_a_lens_move_once(spark, hot_dir):
+    flows = spark.read.parquet(os.path.join(hot_dir, "flow_log.parquet"))
+    grid = data_grid(flows, make_scales())
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for df in (host_windows(flows, grid), target_windows(flows, grid)):
+            moves = [line for line in plan_text(df).splitlines() if "REPARTITION_BY_NUM" in line]
+            assert len([line for line in moves if "ReusedExchange" not in line]) == 1
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_addresses_and_ports_are_not_counted_per_window_and_value(spark, hot_dir):
     flows = spark.read.parquet(os.path.join(hot_dir, "flow_log.parquet"))
     families = ["unique_src_ip", "unique_dst_ip", "unique_src_port", "unique_dst_port"]
@@ -98,6 +110,17 @@ def test_steps_that_do_not_divide_the_window(spark, hot_dir):
         assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
 
 
+def test_distinct_values_when_steps_do_not_divide_the_window(spark, hot_dir):
+    flows = spark.read.parquet(os.path.join(hot_dir, "flow_log.parquet"))
+    for fraction in (0.3, 1 / 3):
+        grid = data_grid(flows, make_scales(("10s", "15min"), fraction))
+        expected = assign_windows(prepare_flows(flows), grid).groupBy("window", "window_start").agg(
+            F.countDistinct("src_ip").alias("unique_src_ips"), F.countDistinct("dst_port").alias("unique_dst_ports"))
+        got = network_windows(spark, flows, grid, ["conn_count", "unique_src_ip", "unique_dst_port"], label_col=None).where("conn_count > 0")
+        got = got.select(*expected.columns)
+        assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
 def test_scan_reads_only_needed_columns(spark, data_root):
     df = host.host_conn_count(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
@@ -171,6 +194,14 @@ def test_forest_basics(spark):
     assert ((s > 0) & (s <= 1)).all()
 
 
+def test_forest_reads_missing_values_as_zero(spark):
+    rows = spark.createDataFrame([(1, None, 5), (2, float("nan"), 5), (3, 0.0, 5), (4, -7.0, None), (5, -7.0, 0)], "id long, a double, b long")
+    scores = score_rows(rows, fit_forest(rows, ["a", "b"], n_trees=2), ["a", "b"], ["id", "a"])
+    assert scores.columns == ["id", "a", "anomaly_score"]
+    s = {r.id: r.anomaly_score for r in scores.collect()}
+    assert s[1] == s[2] == s[3] and s[4] == s[5]
+
+
 def test_forest_of_one_row(spark):
     row = spark.createDataFrame([(1, 2.0)], "id long, a double")
     assert 0 <= score_rows(row, fit_forest(row, ["a"], n_trees=5), ["a"], ["id"]).first().anomaly_score <= 1
