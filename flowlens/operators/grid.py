@@ -13,6 +13,7 @@ an ``explode`` instead of a range join, which Spark could only plan as a nested
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import gcd
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,6 +92,11 @@ class Grid:
     def max_size_us(self) -> int:
         return max(s.size_us for s in self.scales)
 
+    @property
+    def pane_us(self) -> int:
+        """The longest stretch of time that every window, at every scale, holds whole or not at all."""
+        return gcd(*[length for s in self.scales for length in (s.size_us, s.step_us)])
+
 
 def capture_bounds(flows: DataFrame, ts_col: str = "timestamp") -> tuple[int | None, int | None]:
     """Least and greatest non-null timestamp, in epoch microseconds (one small aggregate)."""

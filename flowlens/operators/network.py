@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators.gaps import windows_with_gaps
-from flowlens.operators.grid import Grid, assign_windows, dense_grid
+from flowlens.operators.grid import Grid, assign_windows, dense_grid, floor_div
 from flowlens.operators.lens import (
     EPS,
     GROUP,
+    ROWS_PER_TASK,
     Family,
     aggregate_lens,
     entity_windows,
+    flow_us,
     label_family,
     prepare_flows,
     ratio,
@@ -96,8 +98,13 @@ def _distinct_values(flows: DataFrame, grid: Grid, columns: list[str]) -> DataFr
     """Distinct non-null values of each column per window.
 
     A value counts at its first flow in a window, the one without a gap to an earlier flow.
+    Times are cut to panes, which lie in the same windows and are shorter to move. Tasks hold
+    only a count per window, and few large ones send fewer of these counts.
     """
-    values = entity_windows(stack_values(flows, ["timestamp"], columns), grid, ["_dim", "_vs", "_vn"])
+    if not grid.empty:
+        origin, pane = F.lit(grid.origin_us).cast("bigint"), grid.pane_us
+        flows = flows.withColumn("timestamp", F.timestamp_micros(origin + floor_div(flow_us(flows) - origin, pane) * pane))
+    values = entity_windows(stack_values(flows, ["timestamp"], columns), grid, ["_dim", "_vs", "_vn"], 10 * ROWS_PER_TASK)
     return values.where(F.col("_gap").isNull()).groupBy(*GROUP).agg(
         *[F.count_if(F.col("_dim") == i).alias(f"_distinct_{c}") for i, c in enumerate(columns)])
 
