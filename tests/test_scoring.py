@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
+import re
 
 import numpy as np
 import pytest
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.timestamps import NETFLOW_PATTERN, parse_timestamp
 from flowlens.io import read_table
-from flowlens.operators.forest import average_path
+from flowlens.operators.forest import average_path, fit_forest, score_rows
 from flowlens.plans.flows import flows_time_ordered
 from flowlens.plans.scoring import alert_quality, alerts, fit_thresholds
 
@@ -51,3 +54,19 @@ def test_missing_times_do_not_share_one_partition(spark, data_root, tmp_path):
 
 def test_average_path_of_two_rows_is_one():
     assert average_path(np.array([2]))[0] == 1
+
+
+
+def test_many_features_are_read_by_compiled_code(spark):
+    names = [f"f{i}" for i in range(60)]
+    rows = spark.range(50).select("id", *[(F.col("id") * i).cast("double").alias(c) for i, c in enumerate(names)]).repartition(2)
+    scores = score_rows(rows, fit_forest(rows, names, n_trees=2, depth=2), names, ["id"])
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with contextlib.redirect_stdout(io.StringIO()) as out:
+            scores.select("*").explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())]
+    assert sizes and max(sizes) < 8_000  # the JVM never compiles a longer method
