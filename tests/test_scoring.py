@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowlens.functions.timestamps import NETFLOW_PATTERN, parse_timestamp
+from flowlens.functions.timestamps import CICIDS_PATTERN, NETFLOW_PATTERN, parse_timestamp
 from flowlens.io import read_table
 from flowlens.operators.forest import average_path, fit_forest, score_rows
 from flowlens.plans.flows import flows_time_ordered
@@ -70,3 +70,9 @@ def test_many_features_are_read_by_compiled_code(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())]
     assert sizes and max(sizes) < 8_000  # the JVM never compiles a longer method
+
+
+def test_times_are_parsed_once(spark):
+    rows = spark.createDataFrame([("3/5/2024 9:05",)], "t string")
+    plan = rows.select(parse_timestamp("t", CICIDS_PATTERN))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("gettimestamp(") == 1
