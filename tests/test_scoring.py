@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import glob
 import io
 import os
 import re
@@ -12,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.functions.timestamps import CICIDS_PATTERN, NETFLOW_PATTERN, parse_timestamp
-from flowlens.io import read_table
+from flowlens.io import read_table, shuffles_freed
 from flowlens.operators.forest import average_path, fit_forest, score_rows
 from flowlens.plans.flows import flows_time_ordered
 from flowlens.plans.scoring import alert_quality, alerts, fit_thresholds
@@ -56,6 +57,17 @@ def test_average_path_of_two_rows_is_one():
     assert average_path(np.array([2]))[0] == 1
 
 
+def test_written_tables_leave_no_shuffle_files(spark, tmp_path):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {f for folder in folders for f in glob.glob(f"{folder}/*/shuffle_*.data")}
+
+    before = shuffle_files()
+    with shuffles_freed(spark):
+        spark.range(10_000).groupBy((F.col("id") % 5_000).alias("a")).count().write.parquet(str(tmp_path / "t"))
+    assert shuffle_files() <= before
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 5_000
+
 
 def test_many_features_are_read_by_compiled_code(spark):
     names = [f"f{i}" for i in range(60)]
