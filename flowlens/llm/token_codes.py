@@ -30,8 +30,10 @@ from flowlens.llm.storage import original_id, table, with_id
 from flowlens.llm.words import slices, utf8
 
 SEGMENT_TOKENS = 1 << 20
-CACHED_WORDS = 1 << 20
+#: Bytes that one half of a `Recent` may take, and what an entry takes beside its text and ids.
+RECENT_BYTES, ENTRY_BYTES = 1 << 25, 150
 DIRECTORY_BITS = 512
+PUNCTUATION = string.punctuation.encode()
 #: Number of tokens and of levels; then for each level the number of its bytes.
 HEAD, LEVEL = struct.Struct("<QI"), struct.Struct("<Q")
 SEGMENTS = "part int, segment int, start long, n_tokens long, doc_ids array<long>, offsets array<long>, codes binary"
@@ -96,8 +98,34 @@ class TokenCodes:
         return int(self.range(i, i + 1)[0])
 
 
+class Recent(dict):
+    """Ids of the words used last, in two halves of bounded size.
+
+    A full half becomes the older one, whose words are forgotten unless they are used again
+    before the next is full. So frequent words stay, and rare ones don't pile up.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.older, self.size = {}, 0
+
+    def missing(self, words: set) -> set:
+        """Those of `words` whose ids must be added; the others stay known until `forget`."""
+        new = words.difference(self)
+        self.size += ENTRY_BYTES * len(new) + 5 * sum(map(len, new))  # at most one id of 4 bytes for each letter
+        again = self.older.keys() & new
+        self.update((word, self.older[word]) for word in again)
+        return new - again
+
+    def forget(self) -> None:
+        """Make room if the newer half is full."""
+        if self.size > RECENT_BYTES:
+            self.older, self.size = dict(self), 0
+            self.clear()
+
+
 class WordTokenizer:
-    """Encodes texts word by word and remembers the words it has seen.
+    """Encodes texts word by word and remembers the words it has seen lately.
 
     For tokenizers that cut texts at white space and drop it, that keep letters apart from
     punctuation and that mark the end of each piece, this gives the ids of the whole text.
@@ -108,46 +136,47 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer, self.words, self.pieces = Tokenizer.from_file(path), {}, {}
+        self.tokenizer, self.words = Tokenizer.from_file(path), Recent()
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         if not suffix:
             raise ValueError(f"the tokenizer in {path} does not mark where words end")
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
-    def _encode_pieces(self, pieces: list[str]) -> None:
-        """Learn the ids of runs of letters, many in one call, and of other pieces one by one."""
-        letters = [p for p in pieces if p.lower().isalpha()]
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, "<u4")
+    def _encode(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Words with their ids: runs of letters, many in one call, and other words one by one."""
+        texts = [word.decode("utf-8", "replace") for word in words]
+        letters = [i for i, text in enumerate(texts) if text.lower().isalpha()]
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join([texts[i] for i in letters])], add_special_tokens=False)[0].ids, "<u4")
         cuts = (4 * np.append(0, np.flatnonzero(self.ends[ids]) + 1)).tolist()
+        rest = range(len(words))
         if len(cuts) == len(letters) + 1:
             data = ids.tobytes()
-            self.pieces.update((p, data[i:j]) for p, i, j in zip(letters, cuts, cuts[1:]))
-        rest = [p for p in pieces if p not in self.pieces]
-        self.pieces.update((p, struct.pack(f"<{len(e.ids)}I", *e.ids)) for p, e in zip(
-            rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
+            yield from ((words[n], data[i:j]) for n, i, j in zip(letters, cuts, cuts[1:]))
+            rest = sorted(set(rest).difference(letters))
+        yield from ((words[n], struct.pack(f"<{len(e.ids)}I", *e.ids)) for n, e in zip(
+            rest, self.tokenizer.encode_batch_fast([texts[n] for n in rest], add_special_tokens=False)))
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        self.words.forget()
         found = [text.split() for text in texts]
-        new = set().union(*found).difference(self.words)
-        if new:
-            if len(self.words) > CACHED_WORDS:
-                self.words.clear()
-                self.pieces.clear()
-                new = set().union(*found)
-            parts = []
-            for word in new:
-                whole = word.decode("utf-8", "replace")
-                stem = whole.rstrip(string.punctuation)
-                tail = whole[len(stem) :]
-                if not stem.lower().isalpha():  # lower case may add a mark, which joins the punctuation after it
-                    stem, tail = whole, ""
-                parts.append((word, stem.lower() if stem.isascii() and stem.isalpha() else stem, tail))
-            missing = {p for _, *pair in parts for p in pair if p}.difference(self.pieces)
-            if missing:
-                self._encode_pieces(list(missing))
-            self.words.update((word, self.pieces[stem] + (self.pieces[tail] if tail else b"")) for word, stem, tail in parts)
+        whole, parts = set(), []
+        for word in self.words.missing(set().union(*found)):
+            stem = word.rstrip(PUNCTUATION)
+            tail = word[len(stem) :]
+            if stem.isalpha():  # ASCII letters only
+                stem = stem.lower()
+            elif not tail or not stem.decode("utf-8", "replace").lower().isalpha():  # lower case may add a mark, which joins the punctuation after it
+                stem, tail = word, b""
+            if stem == word:
+                whole.add(word)
+            else:
+                parts.append((word, stem, tail))
+        whole |= self.words.missing({piece for _, *pair in parts for piece in pair if piece} - whole)
+        if whole:
+            self.words.update(self._encode(list(whole)))
+        self.words.update((word, self.words[stem] + (self.words[tail] if tail else b"")) for word, stem, tail in parts)
         return [b"".join(map(self.words.__getitem__, words)) for words in found]
 
 

@@ -110,6 +110,17 @@ def test_word_by_word_ids_equal_whole_text_ids(text):
     assert np.frombuffer(tokenizer([text.encode()])[0], "<u4").tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="no tokenizer files")
+def test_rare_words_do_not_fill_the_memory_of_a_tokenizer(monkeypatch):
+    monkeypatch.setattr(token_codes, "RECENT_BYTES", 100_000, raising=False)
+    tokenizer = token_codes.WordTokenizer(TOKENIZER)
+    for i in range(0, 20_000, 400):
+        text = " ".join(f"The word{n:x}, and Number-{n}." for n in range(i, i + 400))
+        assert np.frombuffer(tokenizer([text.encode()])[0], "<u4").tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(tokenizer.words) + len(tokenizer.words.older) < 6_000
+    assert b"and" in tokenizer.words
+
+
 def test_fingerprints_recover_changed_passages():
     texts = [(t or "").encode() for _, t, *_ in corpus()]
     edited = [t[: len(t) // 2] + b" and more" for t in texts]
